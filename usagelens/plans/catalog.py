@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.config import DEFAULT_AS_OF, DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS
-from usagelens.operators import metrics
+from usagelens.operators import filters, history, localize, metrics, quality
+from usagelens.operators import windows as windows_ops
+from usagelens.sources import events as ev_src
+from usagelens.sources import inference, landing, listing, snapshot
 from usagelens.sources.events import valid_events
 from usagelens.sources.tables import read_table
 
@@ -70,3 +73,174 @@ def approx_unique_users_per_account(spark: SparkSession, tables_dir: str) -> Dat
     return metrics.approx_unique_users_per_account(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS)
 
 
+
+
+# ---------------------------------------------------------------- filters and windows
+
+FIRST_DAY_OF_MONTH_BEFORE = "2026-01-01"
+
+
+def _unchanged(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
+    ce = click_events(spark, tables_dir)
+    return keep(valid_events(ce)).select(*ce.columns)
+
+
+def filter_trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _unchanged(spark, tables_dir, lambda ev: filters.filter_trailing_window(ev, AS_OF, 7))
+
+
+def filter_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _unchanged(spark, tables_dir, lambda ev: filters.filter_retention(ev, AS_OF, DEFAULT_RETENTION_DAYS))
+
+
+def filter_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _unchanged(spark, tables_dir, lambda ev: filters.filter_since(ev, FIRST_DAY_OF_MONTH_BEFORE))
+
+
+def assign_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tagged = windows_ops.assign_windows(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS)
+    return tagged.select("event_id", "file_path", "client", "event_date", "window_days", "window_start")
+
+
+def window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return windows_ops.window_coverage(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS)
+
+
+# ---------------------------------------------------------------- path columns
+
+
+def date_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev_src.tag_date_folder(click_events(spark, tables_dir)).select("event_id", "file_path", "date_str")
+
+
+def client_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev_src.tag_client(click_events(spark, tables_dir)).select("event_id", "file_path", "client")
+
+
+def parse_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev_src.parse_event_date(click_events(spark, tables_dir)).select("event_id", "file_path", "event_date")
+
+
+def localize_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zones = read_table(spark, tables_dir, "client_zones")
+    out = localize.localize_event_date(events(spark, tables_dir), zones)
+    return out.select("event_id", "file_path", "client", "time_zone", "local_date")
+
+
+def usage_report_local_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zones = read_table(spark, tables_dir, "client_zones")
+    local = localize.events_by_local_day(events(spark, tables_dir), zones)
+    return metrics.usage_report(local, AS_OF, DEFAULT_WINDOWS)
+
+
+# ---------------------------------------------------------------- history
+
+
+def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.backfill_history(events(spark, tables_dir), AS_OF, DEFAULT_RETENTION_DAYS)
+
+
+def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.parse_events(landing_files(spark, tables_dir))
+
+
+def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot.parse_snapshot_lines(read_table(spark, tables_dir, "snapshot_lines"))
+
+
+def roll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.roll_history(snapshot_rows(spark, tables_dir), landed_events(spark, tables_dir), AS_OF)
+
+
+def merge_landing_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = ev_src.as_history(click_events(spark, tables_dir))
+    return history.merge_landing_into_history(current, landed_events(spark, tables_dir), AS_OF)
+
+
+def all_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.list_clients(click_events(spark, tables_dir), landing_files(spark, tables_dir))
+
+
+def reload_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs = read_table(spark, tables_dir, "daily_runs")
+    requests = history.reload_requests(runs, all_clients(spark, tables_dir))
+    current = ev_src.as_history(click_events(spark, tables_dir))
+    return history.reload_client_days(requests, current, landed_events(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def expired_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.expired_client_days(events(spark, tables_dir), AS_OF, DEFAULT_RETENTION_DAYS)
+
+
+def history_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.history_partition_inventory(events(spark, tables_dir))
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_event_report(events(spark, tables_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_report(events(spark, tables_dir))
+
+
+def pending_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.pending_client_days(_landing_paths(spark, tables_dir), events(spark, tables_dir), AS_OF)
+
+
+def _landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev_src.valid_events(landing_files(spark, tables_dir).select("file_path"))
+
+
+# ---------------------------------------------------------------- listings
+
+
+def list_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return all_clients(spark, tables_dir)
+
+
+def list_client_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing.list_client_dates(
+        click_events(spark, tables_dir),
+        landing_files(spark, tables_dir),
+        first_day="2025-12-01",
+        last_day="2026-01-31",
+    )
+
+
+# ---------------------------------------------------------------- raw minute files
+
+
+def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_events(spark, tables_dir)
+
+
+def validate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.validate(landing_files(spark, tables_dir))
+
+
+def quarantine_malformed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.quarantine(landing_files(spark, tables_dir))
+
+
+def field_presence_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.field_presence_by_day(landing.event_objects(landing_files(spark, tables_dir)))
+
+
+def infer_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inference.infer_event_schema(landing_files(spark, tables_dir))
+
+
+def scan_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.scan_day(landing_files(spark, tables_dir), "big co", "2026-01-31")
+
+
+def scan_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.scan_date_range(landing_files(spark, tables_dir), "2026-01-25", "2026-01-31")
+
+
+def scan_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot_rows(spark, tables_dir)

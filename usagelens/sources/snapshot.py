@@ -49,7 +49,7 @@ def parse_snapshot_lines(lines: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFram
         parsed = parsed.where(F.size("f") == F.lit(len(names)))
         return parsed.select(
             *[
-                (F.col("f")[names.index(c)] if c in names else F.lit(None).cast("string")).alias(c)
+                (F.get(F.col("f"), names.index(c)) if c in names else F.lit(None).cast("string")).alias(c)
                 for c in columns
             ]
         )
