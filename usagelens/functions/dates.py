@@ -25,9 +25,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def age_in_days(day, as_of: dt.date) -> Column:
-    """Whole days from ``day`` to the run date: 1 for the day before it, 0 for the run date."""
-    return F.datediff(F.lit(as_of), _col(day))
+def age_in_days(day, as_of) -> Column:
+    """Whole days from ``day`` to the run date: 1 for the day before it, 0 for the run date.
+
+    ``as_of`` is a date, or a Column when each row carries its own run date.
+    """
+    run = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    return F.datediff(run, _col(day))
 
 
 def in_trailing_window(day, as_of: dt.date, days: int, bounds: str = "default") -> Column:
@@ -43,7 +47,7 @@ def in_trailing_window(day, as_of: dt.date, days: int, bounds: str = "default")
     return lower & (d < F.lit(as_of))
 
 
-def windows_containing(day, as_of: dt.date, windows, bounds: str = "default") -> Column:
+def windows_containing(day, as_of, windows, bounds: str = "default") -> Column:
     """Array of the window lengths whose window holds ``day`` (empty when none does).
 
     Every window ends at the run date, so a day of age ``a`` is in window ``N`` exactly when

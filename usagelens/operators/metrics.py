@@ -70,11 +70,16 @@ def count_in_windows(
     as_of,
     windows=DEFAULT_WINDOWS,
     bounds: str = "default",
+    lead_keys=(),
 ) -> DataFrame:
-    """Count ``counted`` per client, window and ``group_keys`` from a last-seen state."""
-    t = as_date(as_of)
+    """Count ``counted`` per client, window and ``group_keys`` from a last-seen state.
+
+    ``as_of`` is the run date, or a Column when each row carries its own (``lead_keys``
+    then names that column so that it stays in the grouping).
+    """
+    t = as_of if isinstance(as_of, Column) else as_date(as_of)
     tagged = state.withColumn("window_days", F.explode(windows_containing("last_day", t, windows, bounds)))
-    return tagged.groupBy("client", "window_days", *group_keys).agg(F.count(counted).alias(out_name))
+    return tagged.groupBy(*lead_keys, "client", "window_days", *group_keys).agg(F.count(counted).alias(out_name))
 
 
 def unique_users_per_account(events: DataFrame, as_of, windows=DEFAULT_WINDOWS, bounds: str = "default") -> DataFrame:
@@ -148,30 +153,39 @@ def materialize_state(state: DataFrame) -> DataFrame:
 
 
 def usage_report_from_state(
-    state: DataFrame, as_of, windows=DEFAULT_WINDOWS, bounds: str = "default", materialized: bool = False
+    state: DataFrame,
+    as_of,
+    windows=DEFAULT_WINDOWS,
+    bounds: str = "default",
+    materialized: bool = False,
+    run_date_col: str | None = None,
 ) -> DataFrame:
     """Long-form report of the three metrics from a finest-grain last-seen state.
 
     Pass ``materialized=True`` when ``state`` already comes from :func:`materialize_state`.
+    With ``run_date_col``, each state row carries its own run date in that column (``as_of``
+    is then ignored) and the report is produced per run date, that column first.
     """
     ws = check_windows(windows)
     s5 = state if materialized else materialize_state(state)
-    acts = count_in_windows(s5, ["account_id", "user_id", "module"], "activity", "value", as_of, ws, bounds)
-    s4 = s5.groupBy(*MODULE_KEYS).agg(F.max("last_day").alias("last_day"))
-    mods = count_in_windows(s4, ["account_id", "user_id"], "module", "value", as_of, ws, bounds)
-    s3 = s4.groupBy(*USER_KEYS).agg(F.max("last_day").alias("last_day"))
-    uniq = count_in_windows(s3, ["account_id"], "user_id", "value", as_of, ws, bounds)
+    lead = (run_date_col,) if run_date_col else ()
+    t = F.col(run_date_col) if run_date_col else as_of
+    acts = count_in_windows(s5, ["account_id", "user_id", "module"], "activity", "value", t, ws, bounds, lead)
+    s4 = s5.groupBy(*lead, *MODULE_KEYS).agg(F.max("last_day").alias("last_day"))
+    mods = count_in_windows(s4, ["account_id", "user_id"], "module", "value", t, ws, bounds, lead)
+    s3 = s4.groupBy(*lead, *USER_KEYS).agg(F.max("last_day").alias("last_day"))
+    uniq = count_in_windows(s3, ["account_id"], "user_id", "value", t, ws, bounds, lead)
     null = F.lit(None).cast("string")
-    return (
-        acts.select("client", "window_days", F.lit(METRIC_ACTIVITIES).alias("metric"), "account_id", "user_id", "module", "value")
+    out = (
+        acts.select(*lead, "client", "window_days", F.lit(METRIC_ACTIVITIES).alias("metric"), "account_id", "user_id", "module", "value")
         .unionByName(
-            mods.select("client", "window_days", F.lit(METRIC_MODULES).alias("metric"), "account_id", "user_id", null.alias("module"), "value")
+            mods.select(*lead, "client", "window_days", F.lit(METRIC_MODULES).alias("metric"), "account_id", "user_id", null.alias("module"), "value")
         )
         .unionByName(
-            uniq.select("client", "window_days", F.lit(METRIC_UNIQUES).alias("metric"), "account_id", null.alias("user_id"), null.alias("module"), "value")
+            uniq.select(*lead, "client", "window_days", F.lit(METRIC_UNIQUES).alias("metric"), "account_id", null.alias("user_id"), null.alias("module"), "value")
         )
-        .select(*REPORT_COLUMNS)
     )
+    return out.select(*lead, *REPORT_COLUMNS)
 
 
 def usage_report(events: DataFrame, as_of, windows=DEFAULT_WINDOWS, bounds: str = "default") -> DataFrame:

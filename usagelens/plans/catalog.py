@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.config import DEFAULT_AS_OF, DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS
 from usagelens.operators import filters, history, localize, metrics, quality
+from usagelens.plans import jobs
+from usagelens.session import new_work_dir
+from usagelens.sinks import compaction, csv_export, history_store, reports
 from usagelens.operators import windows as windows_ops
 from usagelens.sources import events as ev_src
 from usagelens.sources import inference, landing, listing, snapshot
@@ -244,3 +247,59 @@ def scan_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot_rows(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- writers and whole jobs
+
+
+def _layout(spark: SparkSession, name: str) -> jobs.Layout:
+    return jobs.Layout(new_work_dir(spark, name))
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'write_csv')}/history.csv"
+    year = history.backfill_history(events(spark, tables_dir), AS_OF, DEFAULT_RETENTION_DAYS)
+    if not csv_export.write_csv(csv_export.snapshot_layout(year), path, single_file=True):
+        return spark.createDataFrame([], snapshot.snapshot_schema())
+    return csv_export.read_csv_export(spark, path)
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = f"{new_work_dir(spark, 'write_reports')}/reports"
+    report = metrics.usage_report(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS)
+    if not reports.write_reports(report, root, AS_OF):
+        return spark.createDataFrame([], reports.REPORT_SCHEMA_WITH_RUN_DATE)
+    return reports.read_reports(spark, root, AS_OF)
+
+
+def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'write_snapshot')}/history"
+    year = history.backfill_history(events(spark, tables_dir), AS_OF, DEFAULT_RETENTION_DAYS)
+    history_store.write_history(year, path, AS_OF, DEFAULT_RETENTION_DAYS, mode="replace")
+    return history_store.read_history(spark, path)
+
+
+def compact_client_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'compact_client_day_files')}/events"
+    compaction.write_compacted(landed_events(spark, tables_dir), path)
+    return compaction.read_compacted(spark, path)
+
+
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = ev_src.as_history(click_events(spark, tables_dir))
+    return jobs.daily_run(spark, current, landing_files(spark, tables_dir), AS_OF, _layout(spark, "daily_run"))
+
+
+def cold_start_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.cold_start_run(spark, events(spark, tables_dir), AS_OF, _layout(spark, "cold_start_run"))
+
+
+def warm_start_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.warm_start_run(
+        spark, snapshot_rows(spark, tables_dir), landing_files(spark, tables_dir), AS_OF, _layout(spark, "warm_start_run")
+    )
+
+
+def replay_run_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs = read_table(spark, tables_dir, "daily_runs")
+    return jobs.replay_run_calendar(runs, events(spark, tables_dir), DEFAULT_WINDOWS)
