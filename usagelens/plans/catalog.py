@@ -18,6 +18,8 @@ from usagelens.config import DEFAULT_AS_OF, DEFAULT_RETENTION_DAYS, DEFAULT_WIND
 from usagelens.operators import filters, history, localize, metrics, quality
 from usagelens.plans import jobs
 from usagelens.session import new_work_dir
+from usagelens.streaming import jobs as stream_jobs
+from usagelens.streaming import sources as stream_sources
 from usagelens.sinks import compaction, csv_export, history_store, reports
 from usagelens.operators import windows as windows_ops
 from usagelens.sources import events as ev_src
@@ -303,3 +305,28 @@ def warm_start_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_run_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, "daily_runs")
     return jobs.replay_run_calendar(runs, events(spark, tables_dir), DEFAULT_WINDOWS)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_ingest_landing_files")
+    files = stream_sources.table_stream(spark, tables_dir, "landing_files")
+    stream_jobs.ingest_stream(files, f"{work}/out", f"{work}/checkpoints")
+    return stream_jobs.read_ingested(spark, f"{work}/out")
+
+
+def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_daily_active_users")
+    rows = stream_sources.table_stream(spark, tables_dir, "click_events")
+    stream_jobs.active_users_stream(rows, f"{work}/out", f"{work}/checkpoints")
+    return stream_jobs.daily_active_users(spark, f"{work}/out")
+
+
+def stream_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_usage_report")
+    current = ev_src.as_history(click_events(spark, tables_dir))
+    files = stream_sources.table_stream(spark, tables_dir, "landing_files")
+    stream_jobs.usage_report_stream(spark, current, files, AS_OF, f"{work}/out", f"{work}/checkpoints")
+    return stream_jobs.read_live_report(spark, f"{work}/out")
