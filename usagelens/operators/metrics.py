@@ -110,7 +110,7 @@ def _flag(value: Column) -> Column:
 
 
 def activities_literal(events: DataFrame, as_of, windows=DEFAULT_WINDOWS) -> DataFrame:
-    """The activity report as first specified in code: strict bounds, grouped by activity.
+    """Compatibility activity report: strict bounds, one row per activity.
 
     One row per (client, window, account, user, module, activity) group, without the
     module, so a row repeats when an activity occurs in several modules.  The count is 1,
@@ -125,9 +125,9 @@ def activities_literal(events: DataFrame, as_of, windows=DEFAULT_WINDOWS) -> Dat
 
 
 def unique_users_literal(events: DataFrame, as_of, windows=DEFAULT_WINDOWS) -> DataFrame:
-    """The unique-users report as first specified in code: one row per account and user.
+    """Compatibility unique-users report: strict bounds, one row per account and user.
 
-    Strict bounds; the count is 1, or 0 for a null user.
+    The count is 1, or 0 for a null user.
     """
     ws = check_windows(windows)
     state = last_seen(events, as_of, USER_KEYS, ws[-1], "strict")

@@ -1,4 +1,4 @@
--- The as-first-coded activity report: strict bounds, grouped by activity, module not shown.
+-- Compatibility activity report: strict bounds, one row per activity, module not shown.
 WITH parts AS (
   SELECT *, string_split(file_path, '/') AS p FROM click_events
 ), ev AS (
