@@ -14,13 +14,15 @@ from pyspark.sql import types as T
 from usagelens.config import SNAPSHOT_COLUMNS
 from usagelens.functions import csvline
 
-# Options that make Spark's CSV codec keep null and empty string apart, keep padding, and
-# use doubled quotes as RFC 4180 does.  Column pruning is off so that which rows are
-# dropped as malformed does not depend on the columns selected.
+# Options that make Spark's CSV reader keep padding and read doubled quotes as RFC 4180
+# does.  The reader turns an empty unquoted field into the null marker and then any field
+# equal to the marker into null; a marker that cannot occur in text (a NUL character)
+# therefore keeps a quoted empty field as the empty string.  Column pruning should be off
+# (see usagelens.session) so that which rows are dropped as malformed does not depend on
+# the columns selected.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": None,
-    "emptyValue": '""',
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
