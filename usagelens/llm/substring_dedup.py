@@ -8,7 +8,7 @@ also starts elsewhere, in any text, is removed.
    count of an anchor's places is never below the window's count.  Tasks count anchors in
    the cells of a count-min sketch with two rows; Spark adds the partial sketches up.
 2. *Exact pass.* Only windows whose anchor is estimated to occur twice or more are grouped,
-   by a 128-bit hash of their words.  Overestimates cost a few extra rows and change nothing.
+   by a 96-bit hash of their words.  Overestimates cost a few extra rows and change nothing.
 3. The repeated windows return to their texts and their words are dropped.
 
 The sketch grows with the text up to ``MAX_CELL_BITS``; beyond that it lets more windows
@@ -105,9 +105,9 @@ def _ranges(flags: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Starts of the windows that occur more than once: ``id``, ``check``, ``start``, ``stop``.
+    """Starts of the windows that occur more than once, by text: ``key``, ``check`` and ``span``.
 
-    ``texts`` has ``id``, ``check`` and ``text``.  A slice of texts settles by itself the
+    ``texts`` has ``key``, ``check`` and ``text``; a span is ``start * 2**32 + stop``.  A slice of texts settles by itself the
     windows that repeat within it, and passes on one row for each different window, so no
     group has more rows than there are slices, however often a passage occurs.
     """
@@ -126,7 +126,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             if not len(starts):
                 continue
             one = mix(_FIRST.run(_FIRST.prefix(words.hashes), starts, starts + window))
-            two = mix(_SECOND.run(_SECOND.prefix(words.hashes), starts, starts + window))
+            two = mix(_SECOND.run(_SECOND.prefix(words.hashes), starts, starts + window)) >> np.uint64(32)
             rows = np.searchsorted(words.rows, starts, side="right") - 1
             order = np.lexsort((two, one))
             new = np.ones(len(order), bool)
@@ -144,23 +144,20 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             own = np.concatenate((np.zeros(len(alone) + len(told), np.int64), item + 1))
             n = np.concatenate((np.ones(len(alone), np.int64), np.full(len(told) + len(item), 2)))
             take = pa.array(rows[pick])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(one[pick].view(np.int64)),
-                    pa.array(two[pick].view(np.int64) + own),
-                    pa.array(n.astype(np.int32)),
-                    batch.column("id").take(take),
-                    batch.column("check").take(take),
-                    pa.array(begin.astype(np.int32)),
-                    pa.array((begin + length).astype(np.int32)),
-                ],
-                ["one", "two", "n", "id", "check", "start", "stop"],
-            )
-
-    kind = texts.schema["id"].dataType.simpleString()
-    found = texts.select("id", "check", "text").mapInArrow(candidates, f"one long, two long, n int, id {kind}, check int, start int, stop int")
+            # what neighbouring rows have in common stands together, which halves the shuffled bytes
+            columns = [
+                pa.array(n.astype(np.int32)),
+                batch.column("key").take(take),
+                batch.column("check").take(take),
+                pa.array(begin << 32 | begin + length),
+                pa.array(one[pick].view(np.int64)),
+                pa.array((two[pick].view(np.int64) + own).astype(np.int32)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["n", "key", "check", "span", "one", "two"])
+
+    found = texts.select("key", "check", "text").mapInArrow(candidates, "n int, key long, check int, span long, one long, two int")
     total = F.sum("n").over(Window.partitionBy("one", "two"))
-    return found.withColumn("total", total).where("total > 1").select("id", "check", "start", "stop")
+    return found.withColumn("total", total).where("total > 1").select("key", "check", "span")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,11 +168,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
     text.  Texts shorter than a window stay whole.  A repeated row is a copy, so all its
     windows repeat.  Other columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("check"), F.col(text_col).alias("text"))
-    # rows that share an id and a text share their marks
-    marks = repeated_windows(texts, window).groupBy("id", "check").agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
-    marks = marks.select(F.col("id").alias("marked"), F.col("check").alias("marked_check"), "marks")
-    joined = texts.join(marks, F.col("id").eqNullSafe(F.col("marked")) & (F.col("check") == F.col("marked_check")), "left")
+    # rows that share an id and a text share their key, and rightly so: they lose the same words
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.hash(text_col).alias("check"), F.col(text_col).alias("text"))
+    marks = repeated_windows(texts, window).groupBy("key", "check").agg(F.collect_list("span").alias("marks"))
+    joined = texts.join(marks, ["key", "check"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -187,8 +183,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
             if len(spans):
                 owner = np.repeat(np.arange(len(marks)), marks.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
                 base = words.rows[owner]
-                np.add.at(change, base + spans.field("start").to_numpy(), 1)
-                np.add.at(change, base + spans.field("stop").to_numpy() + window - 1, -1)
+                span = spans.to_numpy()
+                np.add.at(change, base + (span >> 32), 1)
+                np.add.at(change, base + (span & 0xFFFFFFFF) + window - 1, -1)
             removed = np.cumsum(change[:-1]) > 0
             gone = np.add.reduceat(np.append(removed, False).astype(np.int64), np.minimum(words.rows[:-1], total)) * (n > 0) if len(n) else n
             data, kept = words.data.tobytes(), []
