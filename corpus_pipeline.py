@@ -36,11 +36,10 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that repeat across documents; drop documents of which nothing is left."""
-    kept = substring_dedup.remove_repeated_passages(docs).where("text <> ''").select("doc_id", F.struct("text", "n_removed").alias("kept"))
-    changed = F.col("kept.n_removed") > 0
-    text = F.when(changed, F.col("kept.text")).otherwise(F.col("text"))
-    joined = docs.join(kept, "doc_id").withColumn("text", text)
-    return joined.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    kept = substring_dedup.remove_repeated_passages(docs, carry=others, keep_spaces=True).where("text <> ''")
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", length).select(*docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ through to the exact pass, and still loses none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from usagelens.llm.words import Rolling, Words, mix, slices
 
@@ -160,16 +161,19 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return found.withColumn("total", total).where("total > 1").select("key", "check", "span")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (), keep_spaces: bool = False
+) -> DataFrame:
     """Every text without its repeated passages.
 
     Returns one row for each input row: the id, ``text`` (kept words joined by one space),
-    ``n_words`` and ``n_removed``.  Null and empty texts have no words and give an empty
+    ``n_words`` and ``n_removed``, then the columns named in ``carry``.  With ``keep_spaces`` a
+    text that loses nothing stays as it is.  Null and empty texts have no words and give an empty
     text.  Texts shorter than a window stay whole.  A repeated row is a copy, so all its
     windows repeat.  Other columns of ``docs`` are not read.
     """
     # rows that share an id and a text share their key, and rightly so: they lose the same words
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.hash(text_col).alias("check"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.hash(text_col).alias("check"), F.col(text_col).alias("text"), *(F.col(c).alias(f"carried_{c}") for c in carry))
     marks = repeated_windows(texts, window).groupBy("key", "check").agg(F.collect_list("span").alias("marks"))
     joined = texts.join(marks, ["key", "check"], "left")
 
@@ -193,6 +197,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
                 lo, hi = words.rows[i], words.rows[i + 1]
                 if gone[i] == n[i]:
                     kept.append(b"")
+                elif not gone[i] and keep_spaces:
+                    kept.append(batch.column("text")[i].as_py().encode())
                 elif not gone[i]:
                     kept.append(b" ".join(data[words.starts[lo] : words.stops[hi - 1]].split()))
                 else:
@@ -201,9 +207,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col
                     begin, end = stay[np.append(0, new)], stay[np.append(new - 1, len(stay) - 1)]
                     kept.append(b" ".join(b" ".join(data[a:b].split()) for a, b in zip(words.starts[begin].tolist(), words.stops[end].tolist())))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n.astype(np.int64)), pa.array(gone.astype(np.int64))],
-                [id_col, "text", "n_words", "n_removed"],
+                [batch.column("id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n.astype(np.int64)), pa.array(gone.astype(np.int64)), *(batch.column(f"carried_{c}") for c in carry)],
+                [id_col, "text", "n_words", "n_removed", *carry],
             )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return joined.select("id", "text", "marks").mapInArrow(cut, f"`{id_col}` {kind}, text string, n_words long, n_removed long")
+    schema = StructType([docs.schema[id_col]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*schema, *(docs.schema[c] for c in carry)])
+    return joined.select("id", "text", "marks", *(f"carried_{c}" for c in carry)).mapInArrow(cut, schema)
