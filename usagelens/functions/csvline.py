@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
-# A comma that is followed by an even number of quotes lies outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# possessive repeats keep no way back, so long fields need neither stack nor second tries
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 
 
 def _col(c) -> Column:
@@ -27,7 +26,8 @@ def is_well_formed(line) -> Column:
 
 def raw_fields(line) -> Column:
     """Fields of a well-formed line, still quoted as written."""
-    return F.split(_col(line), _SEPARATOR, -1)
+    # every field is taken together with the comma before it; the first one gets a comma too
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(f",({_FIELD})"), F.lit(1))
 
 
 def unquote(field) -> Column:

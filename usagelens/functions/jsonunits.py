@@ -54,12 +54,17 @@ def parse_event_text(text) -> Column:
     return F.from_json(_col(text), EVENT_TEXT_SCHEMA, PARSE_OPTIONS)
 
 
+def _alone(text: Column) -> Column:
+    """The documents of a text that is one or more of them with commas between, else null.
+
+    The parser stops at the end of the first document, so anything behind it only counts
+    as an error inside brackets.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRING>", ARRAY_OPTIONS)
+
+
 def _is_object(text: Column, parsed: Column) -> Column:
-    return (
-        text.isNotNull()
-        & F.ltrim(text).startswith("{")
-        & parsed.getField(CORRUPT_FIELD).isNull()
-    )
+    return text.rlike(r"^\s*\{") & parsed.getField(CORRUPT_FIELD).isNull() & (F.size(_alone(text)) == 1)
 
 
 def _unit(no: Column, text: Column) -> Column:
@@ -87,10 +92,12 @@ def units(body, framing_col) -> Column:
         F.transform(F.split(b, "\n", -1), lambda line, i: _unit(i + 1, line)),
         lambda u: u.getField("content").rlike(_NON_BLANK),
     )
-    elements = F.from_json(b, "ARRAY<STRING>", ARRAY_OPTIONS)
+    elements = F.when(F.size(_alone(b)) == 1, F.from_json(b, "ARRAY<STRING>", ARRAY_OPTIONS))
+    # a string element loses its quotes above and could then pass for an object
+    values = F.from_json(b, "ARRAY<VARIANT>", ARRAY_OPTIONS)
     element_units = F.filter(
-        F.transform(elements, lambda e, i: _unit(i + 1, e)),
-        lambda u: u.getField("ok"),
+        F.transform(elements, lambda e, i: F.when(~F.coalesce(F.schema_of_variant(F.get(values, i)) == "STRING", F.lit(False)), _unit(i + 1, e))),
+        lambda u: F.coalesce(u.getField("ok"), F.lit(False)),
     )
     broken_array = F.array(_unit(F.lit(None), b).withField("ok", F.lit(False)))
     array_units = F.when(elements.isNull(), broken_array).otherwise(element_units)
@@ -101,5 +108,6 @@ def units(body, framing_col) -> Column:
 def utc_instant(text) -> Column:
     """ISO-8601 text read as a UTC instant; text without an offset is taken as UTC."""
     t = F.trim(_col(text))
-    has_zone = t.rlike(r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(has_zone, F.try_to_timestamp(t)).otherwise(F.try_to_timestamp(F.concat(t, F.lit("Z"))))
+    has_zone = t.rlike(r"([Zz]|:[0-9.]+ ?[+-][0-9]{2}(:?[0-9]{2})?)$")
+    has_time = t.rlike(r"[0-9]:[0-9]")
+    return F.try_to_timestamp(F.when(has_zone, t).when(has_time, F.concat(t, F.lit("Z"))).otherwise(F.concat(t, F.lit("T00:00:00Z"))))

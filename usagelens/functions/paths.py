@@ -51,8 +51,3 @@ def decode_uri_path(path) -> Column:
     ``url_decode`` would turn a literal ``+`` into a space, so it is protected first.
     """
     return F.try_url_decode(F.regexp_replace(_col(path), r"\+", "%2B"))
-
-
-def with_path_keys(df, path="file_path", client="client", day="event_date"):
-    """Add the client and the parsed folder day (null for an invalid folder)."""
-    return df.withColumn(client, client_folder(path)).withColumn(day, folder_date(day_folder(path)))

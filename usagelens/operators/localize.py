@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions.dates import local_date
-from usagelens.operators.joins import broadcast_if_small
 
 UTC = "UTC"
 
@@ -19,7 +18,7 @@ def localize_event_date(events: DataFrame, zones: DataFrame) -> DataFrame:
     instant ``event_ts`` in that zone, daylight saving and odd offsets included; null when
     ``event_ts`` is null.
     """
-    z = broadcast_if_small(zones.select("client", F.col("time_zone").alias("_zone")))
+    z = zones.select("client", F.col("time_zone").alias("_zone"))
     joined = events.join(z, "client", "left")
     tz = F.coalesce(F.col("_zone"), F.lit(UTC))
     return (

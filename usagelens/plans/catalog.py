@@ -162,13 +162,15 @@ def merge_landing_into_history(spark: SparkSession, tables_dir: str) -> DataFram
     return history.merge_landing_into_history(current, landed_events(spark, tables_dir), AS_OF)
 
 
-def all_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing.list_clients(click_events(spark, tables_dir), landing_files(spark, tables_dir))
+def client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client-days with stored or landed events."""
+    stored = events(spark, tables_dir).select("client", "event_date")
+    return stored.union(landed_events(spark, tables_dir).select("client", "event_date"))
 
 
 def reload_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, "daily_runs")
-    requests = history.reload_requests(runs, all_clients(spark, tables_dir))
+    requests = history.reload_requests(runs, client_days(spark, tables_dir))
     current = ev_src.as_history(click_events(spark, tables_dir))
     return history.reload_client_days(requests, current, landed_events(spark, tables_dir))
 
@@ -204,7 +206,7 @@ def _landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_clients(spark, tables_dir)
+    return client_days(spark, tables_dir)
 
 
 def list_client_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,21 +150,17 @@ def replay_run_calendar(
     runs: DataFrame,
     events: DataFrame,
     windows=DEFAULT_WINDOWS,
-    max_run_dates: int = 100_000,
 ) -> DataFrame:
     """Usage reports for every distinct requested run date, tagged with ``run_date``.
 
     Reruns and reloads of a date add nothing.  Events are first reduced to one row per
     (client, account, user, module, activity, day).  Each such row is tagged with the run
     dates whose longest window holds its day, the latest day is kept per run date and key,
-    and the shared windowed roll-up runs once for all run dates.  The distinct run dates
-    (one per calendar day at most) are checked against ``max_run_dates`` before they are
-    used as a literal list.
+    and the shared windowed roll-up runs once for all run dates.  There is at
+    most one distinct run date for each calendar day, so they fit a literal list.
     """
     ws = check_windows(windows)
-    dates = sorted(r[0] for r in runs.select("as_of").distinct().limit(max_run_dates + 1).collect() if r[0] is not None)
-    if len(dates) > max_run_dates:
-        raise ValueError(f"more than {max_run_dates} distinct run dates")
+    dates = sorted(r[0] for r in runs.select("as_of").distinct().collect() if r[0] is not None)
     daily = events.select(*metrics.ACTIVITY_KEYS, "event_date").distinct()
     states = []
     for i in range(0, len(dates), REPLAY_DATES_PER_PASS):

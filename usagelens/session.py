@@ -55,6 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run's outputs under the checkpoint root."""
     return f"{checkpoint_root(spark)}/usagelens/{name}-{uuid.uuid4().hex}"

@@ -21,13 +21,16 @@ from pyspark.sql import types as T
 
 from usagelens.sources.landing import event_objects
 
-MAX_DEPTH = 32
 
-def value_kind(value) -> "F.Column":
-    """Kind of a variant value: int, frac, bool, str, array, object, other; null for JSON null."""
+def value_kind(value, written) -> "F.Column":
+    """Kind of a variant value: int, frac, bool, str, array, object, other; null for JSON null.
+
+    A variant drops trailing zeros, so whether a number has a fraction shows in its text.
+    """
     s = F.schema_of_variant(value)
     return (
         F.when(s == "VOID", F.lit(None).cast("string"))
+        .when((s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | s.startswith("DECIMAL")) & written.rlike("[.eE]"), "frac")
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\([0-9]+,0\)$"), "int")
         .when(s.isin("DOUBLE", "FLOAT") | s.startswith("DECIMAL"), "frac")
         .when(s == "BOOLEAN", "bool")
@@ -44,7 +47,7 @@ def infer_event_schema(files: DataFrame) -> DataFrame:
     objs = event_objects(files, valid_folders_only=False)
     level = _values(objs.select(F.col("content").alias("json")), None)
     summary: dict[tuple[str, ...], tuple[set, int]] = {}
-    for _ in range(MAX_DEPTH):
+    while True:
         rows = level.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("n")).collect()
         if not rows:
             break
@@ -52,7 +55,7 @@ def infer_event_schema(files: DataFrame) -> DataFrame:
             summary[tuple(r["path"])] = (set(r["kinds"]), r["n"])
         if not any("object" in r["kinds"] for r in rows):
             break
-        nested = level.where(F.col("kind") == "object").select("path", F.to_json("value").alias("json"))
+        nested = level.where(F.col("kind") == "object").select("path", F.col("written").alias("json"))
         level = _values(nested, "path")
 
     def type_of(path: tuple[str, ...]) -> str:
@@ -87,7 +90,8 @@ def _values(df: DataFrame, path_col: str | None) -> DataFrame:
     """Explode JSON objects into ``(path, value, kind)``, one row per key held."""
     kv = df.select(
         *([path_col] if path_col else []),
+        F.from_json(F.col("json"), "MAP<STRING, STRING>").alias("texts"),
         F.explode(F.from_json(F.col("json"), "MAP<STRING, VARIANT>")).alias("key", "value"),
-    )
+    ).withColumn("written", F.try_element_at("texts", F.col("key")))
     path = F.concat(F.col(path_col), F.array("key")) if path_col else F.array("key")
-    return kv.select(path.alias("path"), "value").withColumn("kind", value_kind(F.col("value")))
+    return kv.select(path.alias("path"), "written", value_kind(F.col("value"), F.col("written")).alias("kind"))

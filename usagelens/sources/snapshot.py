@@ -28,6 +28,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",  # a quoted value may hold line breaks
 }
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from usagelens.config import DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS, HISTORY_COLUMNS, HISTORY_SCHEMA, REPORT_COLUMNS
 from usagelens.operators import history as hist
 from usagelens.operators import metrics
+from usagelens.session import path_exists
 from usagelens.sources import landing
 from usagelens.sources.events import valid_events
 
@@ -77,35 +79,38 @@ def usage_report_stream(
 ) -> None:
     """Keep the three usage metrics current as minute files land.
 
-    The report of every client is first computed from ``history``.  Then, per micro-batch:
-    the batch's events are saved under its batch id (replacing any earlier attempt), and
-    the clients it touches are recomputed from their history upserted with every file
-    landed so far (the latest copy of a path wins) and written over their old report.  A
-    client's report depends only on that client's data, so untouched clients are left as
-    they are.
+    Every start first computes all reports from ``history`` and the files landed before it.
+    Then, per micro-batch: the batch's events are saved under its batch id (replacing any
+    earlier attempt), and the clients it touches are recomputed from their history upserted
+    with every file landed so far (the latest copy of a path wins) and written over their
+    old report.  A client's report depends only on that client's data, so untouched clients
+    are left as they are.
     """
     reports_dir = f"{out_dir}/reports"
     landed_dir = f"{out_dir}/landed"
     history = history.select(*HISTORY_COLUMNS)
-    _write_client_reports(metrics.usage_report(history, as_of, windows), reports_dir)
+    landed_schema = StructType([*HISTORY_SCHEMA.fields, StructField("batch_id", LongType())])
+
+    def report(up_to: int | None = None, clients: DataFrame | None = None) -> DataFrame:
+        mine = history if clients is None else history.join(clients, "client", "left_semi")
+        if path_exists(spark, landed_dir):
+            landed = spark.read.schema(landed_schema).parquet(landed_dir)
+            if up_to is not None:
+                landed = landed.where(F.col("batch_id") <= up_to)
+            if clients is not None:
+                landed = landed.join(clients, "client", "left_semi")
+            latest = landed.groupBy("file_path").agg(F.max("batch_id").alias("batch_id"))
+            landed = landed.join(latest, ["file_path", "batch_id"], "left_semi")
+            mine = hist.merge_landing_into_history(mine, landed.select(*HISTORY_COLUMNS), as_of, retention_days)
+        return metrics.usage_report(mine, as_of, windows)
+
+    _write_client_reports(report(), reports_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        events = landing.parse_events(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        events.write.mode("overwrite").parquet(f"{landed_dir}/batch_id={batch_id}")
-        touched = [r[0] for r in events.select("client").distinct().collect()]
-        if not touched:
-            return
-        landed = (
-            spark.read.schema(HISTORY_SCHEMA.add("batch_id", "long"))
-            .parquet(landed_dir)
-            .where(F.col("batch_id") <= batch_id)
-            .where(F.col("client").isin(touched))
-        )
-        latest = Window.partitionBy("file_path")
-        landed = landed.withColumn("_last", F.max("batch_id").over(latest)).where(F.col("batch_id") == F.col("_last"))
-        mine = history.where(F.col("client").isin(touched))
-        merged = hist.merge_landing_into_history(mine, landed.select(*HISTORY_COLUMNS), as_of, retention_days)
-        _write_client_reports(metrics.usage_report(merged, as_of, windows), reports_dir)
+        batch_dir = f"{landed_dir}/batch_id={batch_id}"
+        landing.parse_events(batch).write.mode("overwrite").parquet(batch_dir)
+        touched = spark.read.schema(HISTORY_SCHEMA).parquet(batch_dir).select("client").distinct()
+        _write_client_reports(report(batch_id, touched), reports_dir)
 
     (
         files.writeStream.foreachBatch(refresh)
@@ -120,7 +125,7 @@ def _write_client_reports(report: DataFrame, reports_dir: str) -> None:
     """Replace the report folders of the clients present in ``report``."""
     (
         report.select(*REPORT_COLUMNS)
-        .repartition("client")
+        .hint("rebalance", "client")  # few files for each client, and several tasks for a large one
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("client")

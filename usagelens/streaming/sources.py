@@ -30,10 +30,11 @@ def minute_file_stream(spark: SparkSession, root: str, max_files_per_trigger: in
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A table folder (``<name>.parquet`` files) read as a stream of its files."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    # a pattern matches a single file as well as a folder of part files
+    pattern = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(pattern)
     )
