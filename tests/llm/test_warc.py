@@ -22,7 +22,7 @@ def test_archives_survive_conversion(spark, tmp_path):
     os.mkdir(tmp_path / "arc")
     one = arc(1, [("http://a/1", "20010203040506", "text/html; charset=utf-8", HTTP + LONG), ("dns:a", "200102030405", "text/dns", b"a 1.2.3.4"), ("http://a/2", "20010203040507", "text/html", HTTP)])
     two = arc(2, [("http://b/1", "20020203040506", "text/html", HTTP + LONG), ("http://b/2", "20020203040506", "text/html", HTTP + b"small"), ("http://b/3", "20020203040506", "text/html", HTTP + b"small")])
-    (tmp_path / "arc" / "1.arc").write_bytes(one)
+    (tmp_path / "arc" / "1.arc.gz").write_bytes(gzip.compress(one[:300]) + gzip.compress(one[300:]))
     (tmp_path / "arc" / "2.arc").write_bytes(b"no header\n" + two[:-3])
     (tmp_path / "arc" / "3.arc").write_bytes(b"")
     convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))

@@ -45,6 +45,7 @@ LEFT_OUT_NAMES = frozenset(
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
 DEEPER = 0.8
+SPREAD = 64
 
 
 class Page:
@@ -150,7 +151,10 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     empty page, and one with nothing but menus and the like, gives an empty text.
     """
     wanted = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(url_col).alias("host"))
-    joined = wanted.join(host_paths(pages, url_col, html_col), "host", "left").select("id", "url", "html", "path")
+    # a host may have a third of all pages, so its pages are dealt to SPREAD tasks and its path is repeated for each
+    paths = host_paths(pages, url_col, html_col).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    wanted = wanted.withColumn("share", F.pmod(F.xxhash64("id", "html"), F.lit(SPREAD)).cast("int"))
+    joined = wanted.join(paths, ["host", "share"], "left").select("id", "url", "html", "path")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

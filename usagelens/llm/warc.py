@@ -40,11 +40,24 @@ def _http(block: bytes) -> tuple[bytes | None, bytes]:
     return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
+def _unpacked(data: bytes) -> bytes:
+    """A file's bytes without gzip; archives may be a row of gzip members."""
+    if data[:2] != b"\x1f\x8b":
+        return data
+    parts = []
+    while data:
+        member = zlib.decompressobj(31)
+        parts.append(member.decompress(data))
+        data = member.unused_data
+    return b"".join(parts)
+
+
 def arc_records(data: bytes) -> Iterator[tuple]:
     """``(offset, fields, block, truncated)`` for each record of an ARC file.
 
     Lines that are no header of the file's version are passed over.
     """
+    data = _unpacked(data)
     at, fields = 0, ARC_FIELDS[b"1"]
     while at < len(data):
         end = data.find(b"\n", at)
@@ -148,14 +161,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order: Colum
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields, by lower-case name, and block of each record of a WARC file."""
-    if data[:2] == b"\x1f\x8b":
-        parts = []
-        while data:  # archives may be a row of gzip members
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(parts)
-    at = 0
+    data, at = _unpacked(data), 0
     while (at := data.find(b"WARC/", at)) >= 0:
         end = data.find(b"\r\n\r\n", at)
         if end < 0:
