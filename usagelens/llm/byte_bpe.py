@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Between these places every piece of PATTERN ends before a space, so texts without them can
 #: be cut there first: the space belongs to the piece that follows it.
 _UNCUT = re.compile(r"\s (?:\s|\Z)")
-CACHED = 300_000
+CACHED = 700_000
 _NONE = np.int64(1 << 62)
 
 
