@@ -9,8 +9,8 @@ Distinct counts cannot be added up across days, but every window ends at the run
 2. groups by the metric's keys plus the counted value, keeping the latest day.  Spark
    aggregates map-side first, so a very active user or a very large account is reduced
    before anything is shuffled;
-3. tags each of those rows with the windows containing its latest day (an ``explode`` of a
-   filtered literal array, no join), and counts the values per group and window.
+3. counts the values of each group once per window, by age, in a single aggregation: no
+   row is copied for the windows that hold it.
 
 The counted values of a group are distinct after step 2, so a plain ``count`` gives the
 distinct count; nulls are not counted but still make the group exist (count 0).
@@ -35,7 +35,7 @@ from usagelens.config import (
     as_date,
     check_windows,
 )
-from usagelens.functions.dates import check_bounds, in_trailing_window, windows_containing
+from usagelens.functions.dates import age_in_days, check_bounds, in_trailing_window, windows_containing
 from usagelens.session import checkpoint_root
 
 ACTIVITY_KEYS = ("client", "account_id", "user_id", "module", "activity")
@@ -77,9 +77,16 @@ def count_in_windows(
     ``as_of`` is the run date, or a Column when each row carries its own (``lead_keys``
     then names that column so that it stays in the grouping).
     """
-    t = as_of if isinstance(as_of, Column) else as_date(as_of)
-    tagged = state.withColumn("window_days", F.explode(windows_containing("last_day", t, windows, bounds)))
-    return tagged.groupBy(*lead_keys, "client", "window_days", *group_keys).agg(F.count(counted).alias(out_name))
+    age = age_in_days("last_day", as_of if isinstance(as_of, Column) else as_date(as_of))
+    reach = 0 if bounds == "default" else 1  # a window of n days holds ages up to n - reach
+    counts = state.groupBy(*lead_keys, "client", *group_keys).agg(
+        F.min(age).alias("youngest"),
+        *[F.count(F.when(age <= n - reach, F.col(counted))).alias(f"in_{n}_days") for n in windows],
+    )
+    per_window = F.array(*[F.struct(F.lit(n).alias("window_days"), F.col(f"in_{n}_days").alias(out_name)) for n in windows])
+    held = F.filter(per_window, lambda w: w["window_days"] - reach >= F.col("youngest"))
+    rows = counts.select(*lead_keys, "client", *group_keys, F.inline(held))
+    return rows.select(*lead_keys, "client", "window_days", *group_keys, out_name)
 
 
 def unique_users_per_account(events: DataFrame, as_of, windows=DEFAULT_WINDOWS, bounds: str = "default") -> DataFrame:
@@ -208,21 +215,54 @@ def approx_unique_users_per_account(
 ) -> DataFrame:
     """Approximate distinct users per client and account in each window.
 
-    One HyperLogLog sketch per client, account and day is built map-side; each window
-    unions the sketches of its days.  The daily sketches are small and mergeable, so a
-    dashboard can keep them and answer any window without per-user state.
+    Days are put into age bands, each ending at a window's length.  One HyperLogLog sketch
+    per client, account and band is built map-side; each window unions its bands' sketches.
     """
     t = as_date(as_of)
     ws = check_windows(windows)
-    daily = (
+    banded = (
         events.where(in_trailing_window("event_date", t, ws[-1], bounds))
-        .groupBy("client", "account_id", "event_date")
+        .groupBy("client", "account_id", F.array_min(windows_containing("event_date", t, ws, bounds)).alias("band"))
         .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
     )
-    tagged = daily.withColumn("window_days", F.explode(windows_containing("event_date", t, ws, bounds)))
-    merged = tagged.groupBy("client", "window_days", "account_id").agg(
+    longer = F.filter(F.array(*[F.lit(n) for n in ws]), lambda n: n >= F.col("band"))
+    merged = banded.withColumn("window_days", F.explode(longer)).groupBy("client", "window_days", "account_id").agg(
         F.hll_union_agg("sketch", True).alias("sketch")
     )
     return merged.select(
         "client", "window_days", "account_id", F.hll_sketch_estimate("sketch").cast("long").alias("num_users")
     )
+
+
+def user_turnover_per_account(events: DataFrame, as_of, windows) -> DataFrame:
+    """Users each account kept, gained and lost between two periods of equal length.
+
+    For each window of ``N`` days, the current period is the ``N`` days before the run date and
+    the previous one the ``N`` days before those.  Users are first reduced to one row that says
+    in which periods they occur, so a large account is small before it is counted.  Accounts
+    with only null users get zeros; accounts without rows in both periods get none.
+    """
+    t = as_date(as_of)
+    ws = sorted({int(n) for n in windows})
+    age = age_in_days("event_date", t)
+    inside = events.where(in_trailing_window("event_date", t, 2 * ws[-1]))
+    now = [F.bool_or(age <= n).alias(f"now_{n}") for n in ws]
+    before = [F.bool_or((age > n) & (age <= 2 * n)).alias(f"before_{n}") for n in ws]
+    users = inside.groupBy(*USER_KEYS).agg(*now, *before)
+    known = F.col("user_id").isNotNull()
+    measures = []
+    for n in ws:
+        cur, prev = F.col(f"now_{n}"), F.col(f"before_{n}")
+        measures.append(
+            F.struct(
+                F.lit(n).alias("window_days"),
+                F.count_if(known & cur & prev).alias("kept_users"),
+                F.count_if(known & cur & ~prev).alias("gained_users"),
+                F.count_if(known & ~cur & prev).alias("lost_users"),
+                F.bool_or(cur | prev).alias("seen"),
+            )
+        )
+    accounts = users.groupBy("client", "account_id").agg(F.array(*measures).alias("periods"))
+    return accounts.select("client", "account_id", F.inline("periods")).where("seen").select(
+        "client", "window_days", "account_id", "kept_users", "gained_users", "lost_users"
+    )

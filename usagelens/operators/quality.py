@@ -7,6 +7,8 @@ executor before it is shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,26 +23,25 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
     """Repeated rows and re-delivered events per client-day.
 
     ``repeated_rows`` is rows minus distinct whole rows (nulls equal); ``redelivered_events``
-    counts event ids seen under two or more files of the same client-day.  Computed as a
-    chain of aggregations on shrinking data: whole rows, then (event, file), then event,
-    then client-day.
+    counts event ids seen under two or more files of the same client-day.  Rows are counted by
+    event id first; whole rows are compared only where an id repeats.
     """
-    cols = events.columns
-    whole = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    per_file = whole.groupBy("client", "event_date", "event_id", "file_path").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    keys = [*DAY_KEYS, "event_id"]
+    per_event = events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), (F.min("file_path") < F.max("file_path")).alias("redelivered")
     )
-    per_event = per_file.groupBy("client", "event_date", "event_id").agg(
+    again = per_event.where("rows > 1").select(*[F.col(c).alias(f"again_{c}") for c in keys])
+    same = [F.col(c).eqNullSafe(F.col(f"again_{c}")) for c in keys]
+    whole = events.join(again, same, "left_semi").groupBy(*events.columns).agg((F.count(F.lit(1)) - 1).alias("repeats"))
+    counts = per_event.groupBy(*DAY_KEYS).agg(
         F.sum("rows").alias("rows"),
-        F.sum("distinct_rows").alias("distinct_rows"),
-        F.count("file_path").alias("files"),
-    )
-    return per_event.groupBy(*DAY_KEYS).agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.count("event_id").cast("long").alias("distinct_events"),
-        (F.sum("rows") - F.sum("distinct_rows")).cast("long").alias("repeated_rows"),
-        F.count(F.when(F.col("files") >= 2, F.lit(1))).cast("long").alias("redelivered_events"),
+        F.count("event_id").alias("distinct_events"),
+        F.lit(0).cast("long").alias("repeated_rows"),
+        F.count_if("redelivered").alias("redelivered_events"),
     )
+    repeats = whole.groupBy(*DAY_KEYS).agg(F.sum("repeats").alias("repeated_rows"))
+    both = counts.unionByName(repeats, allowMissingColumns=True)
+    return both.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in counts.columns[2:]])
 
 
 def late_event_report(events: DataFrame) -> DataFrame:
@@ -78,6 +79,38 @@ def expired_client_days(events: DataFrame, as_of, retention_days: int = DEFAULT_
     return filter_expired(events, as_of, retention_days).groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def history_expiry_plan(events: DataFrame, as_of, retention_days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
+    """What a rewrite of the history would ``drop`` and ``keep``, per client-day, with row counts."""
+    start = as_date(as_of) - dt.timedelta(days=int(retention_days))
+    days = events.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    action = F.when(F.col("event_date") < F.lit(start), "drop").otherwise("keep")
+    return days.select(*DAY_KEYS, action.alias("action"), "rows")
+
+
+def history_gaps(
+    events: DataFrame, landed: DataFrame, as_of, retention_days: int = DEFAULT_RETENTION_DAYS
+) -> DataFrame:
+    """Stretches of days without data per client, and how many of them landed events could fill.
+
+    A client's history is looked at from its first day with data, or from the start of the
+    retained year if that is later, to the day before the run date.  Every step works on
+    distinct client-days, at most one for each client and calendar day.
+    """
+    t = F.lit(as_date(as_of))
+    days = events.where(F.col("event_date") < t).select(*DAY_KEYS).distinct()
+    following = F.lead("event_date").over(Window.partitionBy("client").orderBy("event_date"))
+    gaps = days.select(
+        "client",
+        F.greatest(F.date_add("event_date", 1), F.date_sub(t, retention_days)).alias("gap_from"),
+        F.date_sub(F.coalesce(following, t), 1).alias("gap_to"),
+    ).where("gap_from <= gap_to")
+    missing = gaps.withColumn("event_date", F.explode(F.sequence("gap_from", "gap_to")))
+    fillable = landed.select(*DAY_KEYS).distinct().withColumn("landed", F.lit(True))
+    return missing.join(fillable, list(DAY_KEYS), "left").groupBy("client", "gap_from", "gap_to").agg(
+        F.count(F.lit(1)).alias("days"), F.count("landed").alias("landed_days")
+    )
+
+
 def pending_client_days(landing: DataFrame, events: DataFrame, as_of) -> DataFrame:
     """Client-days with landed files waiting, and what the history holds for them.
 
@@ -120,4 +153,3 @@ def field_presence_by_day(objects: DataFrame) -> DataFrame:
     per_day = Window.partitionBy(*DAY_KEYS)
     with_total = counts.withColumn("total", F.max(F.when(F.col("field").isNull(), F.col("objects"))).over(per_day))
     return with_total.where(F.col("field").isNotNull()).select(*DAY_KEYS, "field", "objects", "total")
-

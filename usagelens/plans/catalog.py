@@ -10,8 +10,6 @@ they wrote, read back.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.config import DEFAULT_AS_OF, DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS
@@ -78,6 +76,9 @@ def approx_unique_users_per_account(spark: SparkSession, tables_dir: str) -> Dat
     return metrics.approx_unique_users_per_account(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS)
 
 
+def user_turnover_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # two periods of the longest window would not fit the year of history
+    return metrics.user_turnover_per_account(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS[:-1])
 
 
 # ---------------------------------------------------------------- filters and windows
@@ -159,7 +160,8 @@ def roll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_landing_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = ev_src.as_history(click_events(spark, tables_dir))
-    return history.merge_landing_into_history(current, landed_events(spark, tables_dir), AS_OF)
+    landed = _ingest(spark, landing_files(spark, tables_dir), "merge_landing_into_history")
+    return history.merge_landing_into_history(current, landed, AS_OF)
 
 
 def client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,12 +171,21 @@ def client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reload_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events each request now finds in its client-days, after reloading them."""
+    reload_reports(spark, tables_dir)
     runs = read_table(spark, tables_dir, "daily_runs")
     requests = history.reload_requests(runs, client_days(spark, tables_dir))
     current = ev_src.as_history(click_events(spark, tables_dir))
     return history.reload_client_days(requests, current, landed_events(spark, tables_dir))
 
 
+def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "reload_reports")
+    history_store.write_history(ev_src.as_history(click_events(spark, tables_dir)), layout.history)
+    landed = jobs.ingest(landing_files(spark, tables_dir), layout.quarantine)
+    return jobs.reload_job(spark, read_table(spark, tables_dir, "daily_runs"), landed, layout)
+
+
 # ---------------------------------------------------------------- monitoring
 
 
@@ -182,6 +193,14 @@ def expired_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.expired_client_days(events(spark, tables_dir), AS_OF, DEFAULT_RETENTION_DAYS)
 
 
+def history_expiry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.history_expiry_plan(events(spark, tables_dir), AS_OF, DEFAULT_RETENTION_DAYS)
+
+
+def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.history_gaps(events(spark, tables_dir), landed_events(spark, tables_dir), AS_OF)
+
+
 def history_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.history_partition_inventory(events(spark, tables_dir))
 
@@ -206,7 +225,7 @@ def _landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return client_days(spark, tables_dir)
+    return listing.list_clients(click_events(spark, tables_dir), landing_files(spark, tables_dir))
 
 
 def list_client_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,8 +240,13 @@ def list_client_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw minute files
 
 
+def _ingest(spark: SparkSession, files: DataFrame, name: str) -> DataFrame:
+    """Parse files, saving what cannot be parsed in a fresh folder."""
+    return jobs.ingest(files, _layout(spark, name).quarantine)
+
+
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_events(spark, tables_dir)
+    return _ingest(spark, landing_files(spark, tables_dir), "ingest_landing_files")
 
 
 def validate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,11 +266,13 @@ def infer_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.scan_day(landing_files(spark, tables_dir), "big co", "2026-01-31")
+    files = landing.files_of_day(landing_files(spark, tables_dir), "big co", "2026-01-31")
+    return _ingest(spark, files, "scan_day")
 
 
 def scan_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.scan_date_range(landing_files(spark, tables_dir), "2026-01-25", "2026-01-31")
+    files = landing.files_of_date_range(landing_files(spark, tables_dir), "2026-01-25", "2026-01-31")
+    return _ingest(spark, files, "scan_date_range")
 
 
 def scan_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +317,7 @@ def compact_client_day_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = ev_src.as_history(click_events(spark, tables_dir))
-    return jobs.daily_run(spark, current, landing_files(spark, tables_dir), AS_OF, _layout(spark, "daily_run"))
+    return jobs.daily_run(spark, landing_files(spark, tables_dir), AS_OF, _layout(spark, "daily_run"), stored=current)
 
 
 def cold_start_run(spark: SparkSession, tables_dir: str) -> DataFrame:

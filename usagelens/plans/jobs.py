@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS, REPORT_COLUMNS, as_date, check_windows
@@ -22,11 +23,6 @@ from usagelens.sinks import history_store, reports
 from usagelens.sinks.csv_export import snapshot_layout, write_csv
 from usagelens.sources import landing, snapshot
 
-# Run dates handled per pass of a calendar replay; each pass tags daily rows with the run
-# dates whose windows contain them, so the literal list stays small.
-REPLAY_DATES_PER_PASS = 366
-
-
 @dataclass(frozen=True)
 class Layout:
     """Where a deployment keeps its outputs, all under one root on shared storage."""
@@ -51,49 +47,56 @@ class Layout:
 
 
 def report_and_write(spark: SparkSession, events: DataFrame, layout: Layout, as_of, windows) -> DataFrame:
-    """Compute the usage report of ``as_of``, write it, and return what was written."""
-    report = metrics.usage_report(events, as_of, windows)
-    if not reports.write_reports(report, layout.reports, as_of):
-        return _empty_report(spark)
-    return reports.read_reports(spark, layout.reports, as_of).select(*REPORT_COLUMNS)
+    """Compute the usage report of ``as_of`` once, write it, and return it."""
+    report = metrics.usage_report(events, as_of, windows).checkpoint(eager=True)
+    reports.write_reports(report, layout.reports, as_of)
+    return report
 
 
-def _empty_report(spark: SparkSession) -> DataFrame:
-    schema = "client STRING, window_days INT, metric STRING, account_id STRING, user_id STRING, module STRING, value BIGINT"
-    return spark.createDataFrame([], schema)
+def ingest(files: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Events of the given minute files; what cannot be parsed is saved in ``quarantine_dir``."""
+    landing.quarantine(files).write.mode("overwrite").parquet(quarantine_dir)
+    return landing.parse_events(files)
 
 
-def write_quarantine(files: DataFrame, layout: Layout, as_of) -> None:
-    bad = landing.quarantine(files)
-    bad.write.mode("overwrite").parquet(f"{layout.quarantine}/run_date={as_date(as_of).isoformat()}")
+def _ingest_for(files: DataFrame, layout: Layout, as_of) -> DataFrame:
+    """Events landed for a run, parsed once and kept for the steps that read them."""
+    return ingest(files, f"{layout.quarantine}/run_date={as_date(as_of).isoformat()}").checkpoint(eager=True)
 
 
 def daily_run(
     spark: SparkSession,
-    history: DataFrame,
     landing_files: DataFrame,
     as_of,
     layout: Layout,
+    stored: DataFrame | None = None,
     windows=DEFAULT_WINDOWS,
     retention_days: int = DEFAULT_RETENTION_DAYS,
-    history_mode: str = "replace",
 ) -> DataFrame:
-    """Merge newly landed files into the history, expire old days, save, and report.
+    """Merge newly landed files into the history, save it, and report.
 
     1. Parse the landed files with the declared event schema; quarantine bad content.
-    2. Upsert them into the history by file path and drop days before ``T - retention``.
-    3. Checkpoint the merged history (it may have been read from the path it replaces),
-       then save it partitioned by day and client.
-    4. Compute the three metrics for every client and window from the saved history and
-       write them under the run date, replacing any earlier copy.
-
-    Returns the report rows read back from storage.
+    2. Upsert them into the saved history by file path.  Only client-days with landed files are
+       read and written.  The first run, which finds no saved history, starts from ``stored``
+       (history rows from elsewhere, if there are any) and saves everything.
+    3. Compute the three metrics for every client and window from the retained days and write
+       them under the run date, replacing any earlier copy.
+
+    A run that was stopped is simply run again: the saved history changes only when its new
+    version is complete, and merging the same files twice gives the same history.
+    Returns the report.
     """
     checkpoint_root(spark)
-    write_quarantine(landing_files, layout, as_of)
-    landed = landing.parse_events(landing_files)
-    merged = hist.merge_landing_into_history(history, landed, as_of, retention_days).checkpoint(eager=True)
-    history_store.write_history(merged, layout.history, as_of, retention_days, mode=history_mode)
+    landed = _ingest_for(landing_files, layout, as_of)
+    if history_store.history_exists(spark, layout.history):
+        touched = landed.select("client", "event_date").distinct()
+        current = history_store.read_history(spark, layout.history).join(touched, ["client", "event_date"], "left_semi")
+        mode = "upsert"
+    else:
+        current = landed.limit(0) if stored is None else stored
+        mode = "replace"
+    merged = hist.merge_landing_into_history(current, landed, as_of, retention_days)
+    history_store.write_history(merged, layout.history, as_of, retention_days, mode=mode)
     saved = history_store.read_history(spark, layout.history, as_of, retention_days)
     return report_and_write(spark, saved, layout, as_of, windows)
 
@@ -112,7 +115,7 @@ def cold_start_run(
     :func:`usagelens.sources.events.valid_events`).
     """
     checkpoint_root(spark)
-    year = hist.backfill_history(stored_events, as_of, retention_days).checkpoint(eager=True)
+    year = hist.backfill_history(stored_events, as_of, retention_days)
     history_store.write_history(year, layout.history, as_of, retention_days, mode="replace")
     saved = history_store.read_history(spark, layout.history, as_of, retention_days)
     return report_and_write(spark, saved, layout, as_of, windows)
@@ -134,8 +137,7 @@ def warm_start_run(
     reported on.
     """
     checkpoint_root(spark)
-    write_quarantine(landing_files, layout, as_of)
-    landed = landing.parse_events(landing_files)
+    landed = _ingest_for(landing_files, layout, as_of)
     rolled = hist.roll_history(snapshot_rows, landed, as_of, retention_days).checkpoint(eager=True)
     write_csv(snapshot_layout(rolled), layout.snapshot, single_file=False)
     return report_and_write(spark, rolled, layout, as_of, windows)
@@ -154,58 +156,53 @@ def replay_run_calendar(
     """Usage reports for every distinct requested run date, tagged with ``run_date``.
 
     Reruns and reloads of a date add nothing.  Events are first reduced to one row per
-    (client, account, user, module, activity, day).  Each such row is tagged with the run
-    dates whose longest window holds its day, the latest day is kept per run date and key,
-    and the shared windowed roll-up runs once for all run dates.  There is at
-    most one distinct run date for each calendar day, so they fit a literal list.
+    (client, account, user, module, activity) and day.  Such a day is the latest one before a
+    run date exactly when that run date comes after it and not after the key's next day, so
+    each key gives one row per run date, at once for all run dates.  There is at most one
+    distinct run date for each calendar day, so they fit a literal list.
     """
     ws = check_windows(windows)
     dates = sorted(r[0] for r in runs.select("as_of").distinct().collect() if r[0] is not None)
-    daily = events.select(*metrics.ACTIVITY_KEYS, "event_date").distinct()
-    states = []
-    for i in range(0, len(dates), REPLAY_DATES_PER_PASS):
-        chunk = dates[i : i + REPLAY_DATES_PER_PASS]
-        arr = F.array(*[F.lit(d) for d in chunk])
-        day = F.col("event_date")
-        tagged = daily.where((day < F.lit(chunk[-1])) & (day >= F.lit(chunk[0] - dt.timedelta(days=ws[-1])))).select(
-            *metrics.ACTIVITY_KEYS,
-            "event_date",
-            F.explode(F.filter(arr, lambda t: (day < t) & (day >= F.date_sub(t, ws[-1])))).alias("run_date"),
-        )
-        states.append(tagged.groupBy("run_date", *metrics.ACTIVITY_KEYS).agg(F.max("event_date").alias("last_day")))
-    if not states:
-        schema = "run_date DATE, " + ", ".join(f"{c} STRING" for c in metrics.ACTIVITY_KEYS) + ", last_day DATE"
-        state = events.sparkSession.createDataFrame([], schema)
-    else:
-        state = states[0]
-        for s in states[1:]:
-            state = state.unionByName(s)
+    day = F.col("event_date")
+    daily = events.select(*metrics.ACTIVITY_KEYS, day).distinct()
+    if dates:
+        daily = daily.where((day < F.lit(dates[-1])) & (day >= F.lit(dates[0] - dt.timedelta(days=ws[-1]))))
+    following = F.lead(day).over(Window.partitionBy(*metrics.ACTIVITY_KEYS).orderBy(day))
+    until = F.least(following, F.date_add(day, ws[-1]))
+    run_dates = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    state = daily.withColumn("until", until).select(
+        F.explode(F.filter(run_dates, lambda t: (t > day) & (t <= F.col("until")))).alias("run_date"),
+        *metrics.ACTIVITY_KEYS,
+        day.alias("last_day"),
+    )
     return metrics.usage_report_from_state(state, None, ws, run_date_col="run_date")
 
 
 def reload_job(
     spark: SparkSession,
-    requests: DataFrame,
-    layout: Layout,
+    runs: DataFrame,
     landed: DataFrame,
+    layout: Layout,
     windows=DEFAULT_WINDOWS,
     retention_days: int = DEFAULT_RETENTION_DAYS,
 ) -> DataFrame:
-    """Apply reload requests to a saved history and rewrite the affected reports.
+    """Apply the ``reload`` requests of ``runs`` to the saved history and reissue their reports.
 
-    The requested client-days are rebuilt (from landed events where there are some,
-    otherwise kept as saved), written back with a dynamic partition overwrite of just those
-    client-days, and the reports of each request's run date are recomputed.  ``requests``
-    has ``run_id, as_of, client, event_date`` (see :func:`usagelens.operators.history.reload_requests`).
-    Returns the replacement rows with their ``run_id``.
+    Requests are handled in the order they were made.  Each replaces the client-days it names
+    that have landed events, and leaves the others as saved; then all reports of its run date
+    are computed again and rewritten.  Returns those reports with ``run_id`` and ``run_date``.
     """
     checkpoint_root(spark)
-    saved = history_store.read_history(spark, layout.history)
-    pairs = requests.select(F.lit(0).cast("long").alias("run_id"), "client", "event_date").distinct()
-    fresh = hist.reload_client_days(pairs, saved, landed).drop("run_id").checkpoint(eager=True)
-    history_store.write_history(fresh, layout.history, mode="upsert")
-    run_dates = sorted(r[0] for r in requests.select("as_of").distinct().collect())
-    for t in run_dates:
-        report_and_write(spark, history_store.read_history(spark, layout.history, t, retention_days), layout, t, windows)
-    keyed = requests.select("run_id", "client", "event_date")
-    return fresh.join(keyed, ["client", "event_date"]).select("run_id", *fresh.columns)
+    landed = landed.checkpoint(eager=True)
+    requested = hist.reload_requests(runs, landed)
+    reissued = []
+    for run_id, as_of in runs.where("kind = 'reload'").orderBy("requested_at", "run_id").select("run_id", "as_of").collect():
+        pairs = requested.where(F.col("run_id") == run_id).select("client", "event_date")
+        fresh = landed.join(pairs, ["client", "event_date"], "left_semi")
+        history_store.write_history(fresh, layout.history, mode="upsert")
+        saved = history_store.read_history(spark, layout.history, as_of, retention_days)
+        report = report_and_write(spark, saved, layout, as_of, windows)
+        reissued.append(report.select(F.lit(run_id).alias("run_id"), F.lit(as_of).alias("run_date"), *REPORT_COLUMNS))
+    if not reissued:
+        return spark.createDataFrame([], f"run_id BIGINT, {reports.REPORT_SCHEMA_WITH_RUN_DATE}")
+    return reduce(DataFrame.unionByName, reissued)

@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found))
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run's outputs under the checkpoint root."""
     return f"{checkpoint_root(spark)}/usagelens/{name}-{uuid.uuid4().hex}"

@@ -8,14 +8,13 @@ parsing scales with the number of files and never groups a client's data into on
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.config import HISTORY_COLUMNS, as_date
 from usagelens.functions import jsonunits as J
 from usagelens.functions.paths import client_folder, day_folder, decode_uri_path, folder_date
+from usagelens.session import glob_matches
 
 QUARANTINE_COLUMNS = ("file_path", "line_no", "reason", "content")
 VALIDATION_COLUMNS = ("file_path", "client", "day_folder", "framing", "status", "events", "bad_units")
@@ -26,11 +25,13 @@ def read_minute_files(spark: SparkSession, root: str, clients=None, days=None) -
 
     Only the listed clients and days are globbed when given, so a daily run lists one day
     of folders instead of the whole year.  Each file becomes one row (``wholetext``); the
-    path is decoded back to the names written on storage.
+    path is decoded back to the names written on storage.  Days without files give no rows.
     """
     client_glob = "*" if not clients else "{" + ",".join(_glob_escape(c) for c in clients) + "}"
     day_glob = "*" if not days else "{" + ",".join(as_date(d).isoformat() for d in days) + "}"
     pattern = f"{root.rstrip('/')}/{client_glob}/{day_glob}/*"
+    if not glob_matches(spark, pattern):
+        return spark.createDataFrame([], "file_path STRING, body STRING, modified_ts TIMESTAMP")
     raw = spark.read.option("wholetext", "true").text(pattern)
     return raw.select(
         decode_uri_path(F.col("_metadata.file_path")).alias("file_path"),
@@ -139,18 +140,14 @@ def validate(files: DataFrame) -> DataFrame:
     return df.withColumn("status", status).select(*VALIDATION_COLUMNS)
 
 
-def scan_day(files: DataFrame, client: str, day) -> DataFrame:
-    """Events of one client's one day folder; names match exactly."""
-    day_text = as_date(day).isoformat() if not isinstance(day, str) else day
-    selected = files.where(
-        (client_folder("file_path") == F.lit(client)) & (day_folder("file_path") == F.lit(day_text))
+def files_of_day(files: DataFrame, client: str, day) -> DataFrame:
+    """The files of one client's one day folder; names match exactly."""
+    return files.where(
+        (client_folder("file_path") == F.lit(client)) & (day_folder("file_path") == F.lit(as_date(day).isoformat()))
     )
-    return parse_events(selected)
 
 
-def scan_date_range(files: DataFrame, first_day, last_day) -> DataFrame:
-    """Events of every client's valid day folders in ``[first_day, last_day]``, in one pass."""
-    lo: dt.date = as_date(first_day)
-    hi: dt.date = as_date(last_day)
+def files_of_date_range(files: DataFrame, first_day, last_day) -> DataFrame:
+    """The files of every client's valid day folders in ``[first_day, last_day]``."""
     day = folder_date(day_folder("file_path"))
-    return parse_events(files.where(day.between(F.lit(lo), F.lit(hi))))
+    return files.where(day.between(F.lit(as_date(first_day)), F.lit(as_date(last_day))))
