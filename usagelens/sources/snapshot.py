@@ -39,34 +39,18 @@ def snapshot_schema(columns=SNAPSHOT_COLUMNS) -> T.StructType:
 def parse_snapshot_lines(lines: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:
     """Rows of CSV files given line by line.
 
-    Line 1 of each file is its header and names the columns.  Every other line is parsed
-    on its own; it yields a row only when it is well formed and has as many fields as the
-    header.  When all files share one header (the normal case) it is applied as a
-    constant; otherwise each line is joined to its own file's header.
+    Line 1 of each file is its header and names the columns; a file without one has the
+    standard columns.  Every other line is parsed on its own; it yields a row only when it is
+    well formed and has as many fields as its header.
     """
-    body = lines.where(F.col("line_no") > 1)
-    headers = [r[0] for r in lines.where(F.col("line_no") == 1).select("line").distinct().limit(2).collect()]
-    if len(headers) <= 1:
-        names = _header_names(headers[0]) if headers else list(columns)
-        parsed = body.where(csvline.is_well_formed("line")).select(csvline.fields("line").alias("f"))
-        parsed = parsed.where(F.size("f") == F.lit(len(names)))
-        return parsed.select(
-            *[
-                (F.get(F.col("f"), names.index(c)) if c in names else F.lit(None).cast("string")).alias(c)
-                for c in columns
-            ]
-        )
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_path", csvline.fields("line").alias("names")
+    parsed = lines.where(csvline.is_well_formed("line")).select("file_path", "line_no", csvline.fields("line").alias("f"))
+    named = F.transform("f", lambda name: F.trim(name)).alias("names")
+    headers = parsed.where("line_no = 1").select("file_path", named).dropDuplicates(["file_path"])
+    rows = parsed.where("line_no > 1").join(headers, "file_path", "left")
+    rows = rows.select("f", F.coalesce("names", F.array(*[F.lit(c) for c in columns])).alias("names"))
+    return rows.where(F.size("f") == F.size("names")).select(
+        *[F.get("f", F.array_position("names", c).cast("int") - 1).alias(c) for c in columns]
     )
-    parsed = body.where(csvline.is_well_formed("line")).select("file_path", csvline.fields("line").alias("f"))
-    joined = parsed.join(header, "file_path").where(F.size("f") == F.size("names"))
-    as_map = F.map_from_arrays("names", "f")
-    return joined.select(*[F.try_element_at(as_map, F.lit(c)).alias(c) for c in columns])
-
-
-def _header_names(header_line: str) -> list[str]:
-    return [h.strip().strip('"') for h in header_line.split(",")]
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, columns=SNAPSHOT_COLUMNS) -> DataFrame:
