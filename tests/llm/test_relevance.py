@@ -2,15 +2,16 @@ import math
 import random
 from collections import Counter
 
-from usagelens.llm.relevance import PRIOR, UNSEEN, WORD_BITS, relevance
+from usagelens.llm import relevance as module
+from usagelens.llm.relevance import PRIOR, UNSEEN, VOCABULARY, relevance
 
 
 def by_hand(texts):
-    """The same model with plain dictionaries; right as long as no two words share a place."""
+    """The same model with plain dictionaries."""
     words = [(t or "").lower().split() for t in texts]
     single = Counter(w for ws in words for w in ws)
     pairs = Counter((a, b) for ws in words for a, b in zip(ws, ws[1:]))
-    total = sum(single.values()) + UNSEEN * (1 << WORD_BITS)
+    total = sum(single.values()) + UNSEEN * VOCABULARY
 
     def loss(text):
         ws, out = text.lower().split(), 0
@@ -39,3 +40,18 @@ def test_matches_plain_model_and_separates(spark):
     assert {r.doc_id for r in got if r.score is None} == {900, 901, 902}
     assert all(r.n_words == 0 for r in got if r.score is None)
     assert relevance(df.limit(0), target).collect() == [] and relevance(df, df.limit(0)).count() == len(rows)
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_count(spark, monkeypatch):
+    """Made-up texts with 400,000 different words, and some that are in every text."""
+    rng = random.Random(1)
+    rows = [(i, " ".join(f"w{i * 1000 + k} {rng.choice(['the', 'of the', 'and'])}" for k in range(1000))) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    one, two = by_hand([t for i, t in rows if i % 4 == 0]), by_hand([t for _, t in rows])
+    for sampled in (1, 1 << 40):  # with common words and pairs, and without
+        monkeypatch.setattr(module, "SAMPLED", sampled)
+        got = relevance(df, df.where("doc_id % 4 = 0")).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert math.isclose(r.target_loss, one(rows[r.doc_id][1]), abs_tol=1e-4)
+            assert math.isclose(r.background_loss, two(rows[r.doc_id][1]), abs_tol=1e-4)

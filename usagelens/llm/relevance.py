@@ -1,80 +1,145 @@
 """How much a text reads like a target collection, by cross-entropy difference.
 
-Two bigram models are counted, one on the target texts and one on the whole corpus.  They share
-one vocabulary, hashed to a fixed number of places, and the same smoothing, so their losses on
-a text compare word by word.  A text's score is the mean over its words of the target model's
-loss less the background model's: the lower, the more the text is like the target.
+Two bigram models are counted, one on the target texts and one on the whole corpus, with the
+same smoothing, so their losses on a text compare word by word.  A text's score is the mean over
+its words of the target model's loss less the background model's: the lower, the more the text is
+like the target.
 
-Every word of both collections is counted.  Spark adds up the counts; the models have a fixed
-size, about 20 MB, and go to every task.
+Every word and every pair of neighbouring words has counts of its own, however many there are:
+
+1. The most common words and pairs are picked on a sample, and counted exactly in all texts.
+   There are at most ``COMMON`` of them, so their counts go to every task.
+2. Slices of texts deal out their other words to buckets, each with the word before it.  All
+   occurrences of a word meet in one bucket, where both models' counts are complete; a common
+   word's are spread by pair, as its own count is known.  Buckets stay of one size: there are
+   more of them for more text.
+3. Each bucket returns the losses to the slices, summed by text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.words import Words, mix, slices
 
-WORD_BITS, PAIR_BITS = 18, 21
+#: Words that a language is taken to have, for smoothing only.
+VOCABULARY = 1 << 18
 #: Weight of the single-word model within the bigram model, as a number of occurrences.
 PRIOR = 4.0
-#: Occurrences that every vocabulary place has beforehand, so that no loss is infinite.
+#: Occurrences that every word has beforehand, so that no loss is infinite.
 UNSEEN = 1e-3
 
+COMMON = 4096
+#: One text in so many is looked at to find the common words and pairs.
+SAMPLED = 64
+BUCKET_WORDS, MIN_BUCKETS, MAX_BUCKETS = 1 << 22, 64, 1 << 16
+SLICE_BYTES = 1 << 22
+#: The lowest bits of a hash choose the bucket, the upper ones tell a word's pairs apart within it.
+_DEALING, _PAIR_BITS = np.uint64(0xFFFFFF), np.uint64(40)
+_PAIR = np.uint64((1 << 40) - 1)
+#: A dealt word: the 40 bits of its pair in two parts, its number in two halves (the upper one is nearly always
+#: zero and compresses away), and the 64-bit hashes that numbers from ``COMMON`` on stand for.
+_DEALT = {"pairs": np.uint32, "pairs_upper": np.uint8, "lower": np.uint16, "upper": np.uint16, "words": np.uint64}
 
-def _places(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The vocabulary place of each word, and that of each word with the one before it.
 
-    The first word of a text follows a mark of its own.
-    """
+def _items(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, a hash of each with the one before it, and whether it is the first of its text."""
     words = Words(pc.utf8_lower(pc.fill_null(texts, "")))
-    own = words.hashes >> np.uint64(64 - WORD_BITS)
-    before = np.concatenate((np.zeros(1, np.uint64), own[:-1] + np.uint64(1)))[: len(own)]
-    before[words.rows[:-1][words.counts > 0]] = 0
-    pairs = mix(own << np.uint64(32) | before) >> np.uint64(64 - PAIR_BITS)
-    return words, own.astype(np.int64), pairs.astype(np.int64)
+    opening = np.zeros(len(words.hashes), bool)
+    opening[words.rows[:-1][words.counts > 0]] = True
+    before = np.where(opening, np.uint64(0), np.roll(words.hashes, 1))
+    return words, mix(words.hashes * np.uint64(0x9E3779B97F4A7C15) ^ before), opening
+
+
+def _find(known: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value among sorted ``known`` ones, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(x), np.int64), np.zeros(len(x), bool)
+    at = np.minimum(np.searchsorted(known, x), len(known) - 1)
+    return at, known[at] == x
+
+
+def _distinct(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different values, and how often each occurs."""
+    x = np.sort(x)
+    heads = np.flatnonzero(np.concatenate((np.ones(min(len(x), 1), bool), x[1:] != x[:-1])))
+    return x[heads], np.diff(np.append(heads, len(x)))
+
+
+def common_items(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most common words and pairs of a sample, sorted; any choice gives the same losses."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, pairs, _ = _items(batch.column("text"))
+            for is_pair, x in ((False, words.hashes), (True, pairs)):
+                items, n = _distinct(x)
+                often = n * COMMON >= len(x)
+                yield pa.RecordBatch.from_arrays([pa.array(items[often].view(np.int64)), pa.array(np.full(often.sum(), is_pair)), pa.array(n[often])], ["item", "is_pair", "n"])
 
+    sample = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    top = sample.mapInArrow(count, "item long, is_pair boolean, n long").groupBy("item", "is_pair").agg(F.sum("n").alias("n"))
+    rows = top.orderBy(F.desc("n"), "is_pair", "item").limit(COMMON).collect()
+    words, pairs = (np.sort(np.array([r.item for r in rows if r.is_pair == kind], np.int64).view(np.uint64)) for kind in (False, True))
+    return words, pairs
 
-def counts(texts: DataFrame) -> np.ndarray:
-    """Occurrences in ``text`` by place: single words first, then pairs."""
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
+
+@dataclass
+class Counts:
+    """Occurrences of all words together, of the common words and of the common pairs."""
+
+    total: int
+    words: np.ndarray
+    pairs: np.ndarray
+
+    def losses(self, single: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a word adds to its text's loss in nats, by itself and to the word after it."""
+        share = (single + UNSEEN) / (self.total + UNSEEN * VOCABULARY)
+        return -np.log(pair + PRIOR * share), np.log(single + PRIOR)
+
+
+def count_common(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> Counts:
+    """Exact counts over all of ``texts``."""
+    size = [len(x) for x in common]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        total = np.zeros(1 + sum(size), np.int64)
         for batch in slices(batches):
-            _, own, pairs = _places(batch.column("text"))
-            total += np.bincount(np.concatenate((own, pairs + (1 << WORD_BITS))), minlength=size)
-        at = np.flatnonzero(total)
-        for start in range(0, len(at), 1 << 16):
-            part = at[start : start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["place", "n"])
+            words, pairs, _ = _items(batch.column("text"))
+            total[0] += len(pairs)
+            for known, x, start in ((common[0], words.hashes, 1), (common[1], pairs, 1 + size[0])):
+                at, there = _find(known, x)
+                total[start : start + len(known)] += np.bincount(at[there], minlength=len(known))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
 
-    total = np.zeros(size, np.int64)
-    merged = texts.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    for batch in merged.toArrow().to_batches():  # at most ``size`` rows
-        total[batch.column("place").to_numpy()] = batch.column("n").to_numpy()
-    return total
+    total = np.zeros(1 + sum(size), np.int64)
+    for row in texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        total[row.place] = row.n
+    return Counts(int(total[0]), total[1 : 1 + size[0]], total[1 + size[0] :])
 
 
-class BigramModel:
-    """Word losses under smoothed bigram counts."""
+def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between neighbouring bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def __init__(self, total: np.ndarray) -> None:
-        self.words, self.pairs = total[: 1 << WORD_BITS].astype(np.float32), total[1 << WORD_BITS :].astype(np.float32)
-        self.single = (self.words + UNSEEN) / (self.words.sum(dtype=np.float64) + UNSEEN * len(self.words))
 
-    def losses(self, own: np.ndarray, pairs: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """The loss of each word in nats; ``opens`` are the first words of texts."""
-        before = np.concatenate((np.zeros(1, np.float32), self.words[own[:-1]]))[: len(own)]
-        before[opens] = 0
-        seen = np.where(before > 0, np.minimum(self.pairs[pairs], before), 0)
-        return -np.log((seen + PRIOR * self.single[own]) / (before + PRIOR))
+def _dealt(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair hash and number of each dealt word, and the hashes that the numbers from ``COMMON`` on stand for."""
+    blobs = {name: table.column(name).to_pylist() for name in _DEALT}
+    pairs, pairs_upper, lower, upper, words = (np.frombuffer(b"".join(blobs[name]), kind) for name, kind in _DEALT.items())
+    number = lower.astype(np.int64) | upper.astype(np.int64) << 16
+    before = np.cumsum([0, *(len(x) // 8 for x in blobs["words"])])[:-1]
+    number += np.where(number < COMMON, 0, np.repeat(before, [len(x) // 4 for x in blobs["pairs"]]))
+    return pairs | pairs_upper.astype(np.uint64) << np.uint64(32), number, words
 
 
 def relevance(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,22 +150,118 @@ def relevance(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_c
     words have null losses and a null score.  If ``target`` is empty, its model knows no word and all
     words cost the same.
     """
-    models = [BigramModel(counts(df.select(F.col(text_col).alias("text")))) for df in (target, docs)]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts, wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), target.select(F.col(text_col).alias("text"))
+    common = common_items(texts)
+    models = [count_common(df, common) for df in (wanted, texts)]
+    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, -(-sum(m.total for m in models) // BUCKET_WORDS)))
+    shared = docs.sparkSession.sparkContext.broadcast((common, models))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, own, pairs = _places(batch.column("text"))
-            n, opens = words.counts, words.rows[:-1][words.counts > 0]
-            means = []
-            for model in shared.value:
-                sums = np.add.reduceat(model.losses(own, pairs, opens), opens, dtype=np.float64) if len(opens) else np.empty(0)
-                mean = np.full(len(n), np.nan)
-                mean[n > 0] = sums / n[n > 0]
-                means.append(mean)
-            losses = [pa.array(x, from_pandas=True) for x in (*means, means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n.astype(np.int64)), *losses], [id_col, "n_words", "target_loss", "background_loss", "score"])
+    def deal(scored: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (common_words, common_pairs), models = shared.value
+            for nth, batch in enumerate(slices(batches, limit=SLICE_BYTES)):
+                number = TaskContext.get().partitionId() << 32 | nth
+                words, pairs, opening = _items(batch.column("text"))
+                n, closing = words.counts, np.zeros(len(pairs), bool)
+                closing[words.rows[1:][n > 0] - 1] = True
+                word, known = _find(common_words, words.hashes)
+                pair, settled = _find(common_pairs, pairs)
+                settled = known & (settled | opening)
+                bucket = ((np.where(known, pairs, words.hashes) & _DEALING) % np.uint64(buckets)).astype(np.uint16)
+                # a first word follows none, which a pair of zero says
+                follows = np.where(opening, np.uint64(0), pairs >> np.uint64(24) | np.uint64(1))
+                away = np.flatnonzero(~settled)
+                away = away[np.argsort(bucket[away], kind="stable")]
+                bounds = np.searchsorted(bucket[away], np.arange(buckets + 1))
+                row = np.repeat(np.arange(len(n)), n)
+                rare_words, _ = _distinct(words.hashes[~known])
+                home = ((rare_words & _DEALING) % np.uint64(buckets)).astype(np.uint16)
+                order = np.argsort(home, kind="stable")
+                starts = np.searchsorted(home[order], np.arange(buckets + 1))
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order)) - starts[home[order]]
+                word_number = word[away].copy()
+                rare = ~known[away]
+                word_number[rare] = COMMON + place[np.searchsorted(rare_words, words.hashes[away[rare]])]
+                dealt = [_blobs(follows[away].astype(np.uint32), bounds), _blobs((follows[away] >> np.uint64(32)).astype(np.uint8), bounds), _blobs((word_number & 0xFFFF).astype(np.uint16), bounds), _blobs((word_number >> 16).astype(np.uint16), bounds), _blobs(rare_words[order], starts)]
+                # runs of words of one text in one bucket
+                new = np.ones(len(away), bool)
+                new[1:] = (np.diff(row[away]) != 0) | (bucket[away][1:] != bucket[away][:-1])
+                heads = np.flatnonzero(new)
+                stops = np.append(heads[1:], len(away))[: len(heads)]
+                runs = np.stack((row[away[heads]] * 2 + closing[away[stops - 1]], stops - heads), 1).astype(np.int32)
+                if not scored:
+                    runs = runs[:0]
+                edges = np.searchsorted(heads, bounds) if scored else np.zeros(buckets + 1, np.int64)
+                numbers = pa.array(np.full(buckets, number)) if scored else pa.nulls(buckets, pa.int64())
+                empty = [pa.nulls(buckets, pa.list_(batch.schema.field("id").type)), pa.nulls(buckets, pa.binary())] if scored else []
+                names = ["bucket", "slice", *_DEALT, "runs", *(["ids", "sums"] if scored else [])]
+                run_blobs = _blobs(runs.view(np.int64).ravel(), edges)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), numbers, *dealt, run_blobs, *empty], names)
+                if scored:
+                    here = np.flatnonzero(settled)
+                    sums = [n.astype(float)]
+                    for model in models:
+                        own, after = model.losses(model.words[word[here]], np.where(opening[here], 0, model.pairs[pair[here]] if len(common_pairs) else 0)) if len(here) else (np.empty(0), np.empty(0))
+                        sums.append(np.bincount(row[here], own + after * ~closing[here], len(n)) + np.log(PRIOR) * (n > 0))
+                    ids = pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), batch.column("id"))
+                    none = pa.array([b""], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array([number % buckets], pa.int32()), pa.array([number]), *[none] * 6, ids, pa.array([np.stack(sums).tobytes()])], names)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(score, f"`{id_col}` {kind}, n_words long, target_loss double, background_loss double, score double")
+        return run
+
+    def settle(table: pa.Table) -> pa.Table:
+        _, models = shared.value
+        scored = table.filter(pc.is_valid(table.column("slice")))
+        ours, theirs = _dealt(scored), _dealt(table.filter(pc.is_null(table.column("slice"))))
+        pairs, number, words = (np.concatenate(x) for x in zip(ours, theirs))
+        n_scored = len(ours[0])
+        # both sides' hashes stand one after the other
+        number[n_scored:] += np.where(number[n_scored:] < COMMON, 0, len(ours[2]))
+        rank = np.searchsorted(_distinct(words)[0], words)
+        rare = number >= COMMON
+        number[rare] = COMMON + rank[number[rare] - COMMON]
+        keys = number.astype(np.uint64) << _PAIR_BITS | pairs
+        known, n = _distinct(keys)
+        where, others = np.searchsorted(known, keys[:n_scored]), np.searchsorted(known, keys[n_scored:])
+        target_n = np.bincount(others, minlength=len(known))
+        word = (known >> _PAIR_BITS).astype(np.int64)
+        new = np.ones(len(known), bool)
+        new[1:] = word[1:] != word[:-1]
+        heads, group = np.flatnonzero(new), np.cumsum(new) - 1
+        runs = np.frombuffer(b"".join(scored.column("runs").to_pylist()), np.int32).reshape(-1, 2)
+        stops = np.cumsum(runs[:, 1], dtype=np.int64)
+        sums = []
+        for model, count in zip(models, (target_n, n - target_n)):
+            if not n_scored:
+                sums.append(np.empty(0, np.float32))
+                continue
+            single = np.add.reduceat(count, heads)[group]
+            is_common = word < COMMON
+            single[is_common] = model.words[word[is_common]]
+            own, after = model.losses(single, np.where(known & _PAIR, count, 0))
+            total = np.add.reduceat((own + after)[where], stops - runs[:, 1])
+            sums.append((total - after[where[stops - 1]] * (runs[:, 0] & 1)).astype(np.float32))
+        edges = np.cumsum([0, *(len(x) // 8 for x in scored.column("runs").to_pylist())])
+        found = _blobs(np.stack(sums, 1).view(np.int64).ravel(), edges)
+        home = pc.is_valid(scored.column("ids"))
+        return pa.table({"slice": scored.column("slice"), "runs": scored.column("runs"), "ids": scored.column("ids"), "sums": pc.if_else(home, scored.column("sums"), found)})
+
+    def total(table: pa.Table) -> pa.Table:
+        home = pc.is_valid(table.column("ids"))
+        own, others = table.filter(home), table.filter(pc.invert(home))
+        ids = own.column("ids").combine_chunks().flatten()
+        n, *losses = np.frombuffer(own.column("sums")[0].as_py(), float).reshape(3, -1)
+        text = np.frombuffer(b"".join(others.column("runs").to_pylist()), np.int32).reshape(-1, 2)[:, 0] >> 1
+        parts = np.frombuffer(b"".join(others.column("sums").to_pylist()), np.float32).reshape(-1, 2)
+        means = [np.where(n > 0, (x + np.bincount(text, parts[:, i], len(n))) / np.maximum(n, 1), np.nan) for i, x in enumerate(losses)]
+        columns = [pa.array(x, from_pandas=True) for x in (*means, means[0] - means[1])]
+        return pa.Table.from_arrays([ids, pa.array(n.astype(np.int64)), *columns], [id_col, "n_words", "target_loss", "background_loss", "score"])
+
+    columns = ", ".join(f"{name} binary" for name in _DEALT)
+    dealt = texts.mapInArrow(deal(True), f"bucket int, slice long, {columns}, runs binary, ids array<{kind}>, sums binary")
+    also = wanted.mapInArrow(deal(False), f"bucket int, slice long, {columns}, runs binary")
+    both = dealt.unionByName(also, allowMissingColumns=True)
+    settled = both.groupBy("bucket").applyInArrow(settle, f"slice long, runs binary, ids array<{kind}>, sums binary")
+    return settled.groupBy("slice").applyInArrow(total, f"`{id_col}` {kind}, n_words long, target_loss double, background_loss double, score double")
