@@ -17,14 +17,11 @@ from usagelens.llm import language_id, packing, simhash, substring_dedup
 from usagelens.llm.queries import held_out
 from usagelens.session import new_work_dir
 
-#: Mean probability below which no known language fits a text.
-LEAST_LANGUAGE_SCORE = 0.35
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without words of any known language; correct the language of the others."""
+    """Drop texts without words; correct the language of the others, which for a mixed text is its largest part's."""
     model = language_id.fit(docs.where(~held_out()))
-    found = language_id.text_languages(docs, model).where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found = language_id.text_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -3,6 +3,17 @@ import random
 import corpus_pipeline
 
 
+def test_a_text_in_four_known_languages_stays(spark):
+    """Made-up languages of three syllables each, and a text with as many words of each."""
+    rng = random.Random(2)
+    parts = {"aa": ["ba", "ko", "ri"], "bb": ["sch", "ung", "ter"], "cc": ["eux", "oi", "que"], "dd": ["zzy", "wyx", "pfl"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    rows = [(i, text(lang, 60), lang) for i, lang in enumerate([*parts] * 12)]
+    rows += [(100, " ".join(text(lang, 30) for lang in parts), None), (101, "12 --", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {*range(48), 100}
+
+
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     """Made-up documents: two languages, copies, a shared passage, and texts without words."""
     rng = random.Random(1)
