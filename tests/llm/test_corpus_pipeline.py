@@ -14,6 +14,22 @@ def test_a_text_in_four_known_languages_stays(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {*range(48), 100}
 
 
+def test_repeated_rows_and_rows_without_id_pass_all_stages(spark, tmp_path):
+    """Made-up documents: one whole row is there three times, and two have no id."""
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choices(["ba", "ko", "ri", "tu"], k=4)) for _ in range(80))
+    rows = [(i, text(), "xx", "s", 1) for i in range(12)]
+    rows += [rows[5], rows[5], (None, text(), "xx", "s", 1), (None, text(), "xx", "s", 1), (None, rows[7][1], "xx", "s", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    key = lambda row: (row[0] is None, row[0] or 0, row[1])
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=key) == sorted((r[:2] for r in rows[:12] + rows[14:16]), key=key)
+    packed = [r.doc_id for r in corpus_pipeline.training_sequences(spark, docs, str(tmp_path)).collect()]
+    assert {*packed} == {*range(12), None}
+
+
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     """Made-up documents: two languages, copies, a shared passage, and texts without words."""
     rng = random.Random(1)
