@@ -1,5 +1,6 @@
 import numpy as np
 
+from usagelens.llm import nearest
 from usagelens.llm.nearest import balanced_parts, fit, nearest_vectors, _neighbours
 
 
@@ -45,6 +46,16 @@ def test_recall_and_order(spark):
     assert np.mean([len({*got[q]} & {*want[q]}) / 5 for q in want]) >= 0.9
 
 
+def test_copies_do_not_decide_how_many_parts_are_searched(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(nearest, "fit", lambda unit: seen.append(unit) or fit(unit))
+    x = made_up(1000)[:900]
+    rows = [(i, v.tolist()) for i, v in enumerate([*x, *[x[0]] * 500])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    assert nearest_vectors(df, df.where("vec_id = 1")).count() == 5
+    assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == 900
+
+
 def test_small_tables(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<double>")
     got = [tuple(r) for r in nearest_vectors(df, df.where("vec_id = 0")).orderBy("rank").collect()]

@@ -147,7 +147,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     if lengths is None:
         return spark.createDataFrame([], result)
     one_space = F.size("vector") == lengths.n
-    sample = good(vectors).where(one_space).orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).select("vector").toArrow()
+    # different vectors in the order of their hashes, which is a random one: copies must not stand for many queries
+    marked = good(vectors).where(one_space).select(F.xxhash64("vector").alias("mark"), "vector")
+    marks = marked.select("mark").distinct().orderBy("mark").limit(SAMPLE)
+    sample = marked.join(F.broadcast(marks), "mark").dropDuplicates(["mark"]).orderBy("mark").select("vector").toArrow()
     router, probes = fit(matrix(sample.column("vector").combine_chunks()))
     shared = spark.sparkContext.broadcast(router)
     vector = vectors.schema[vector_col].dataType.simpleString()
