@@ -15,6 +15,17 @@ def test_page_text():
     assert Page("").text(None) == "" and Page("<nav>x</nav>").text(None) == "" and Page("plain  text").text(None) == "plain text"
 
 
+def test_wrappers_named_after_a_part_of_the_page_stay():
+    article = "<article><p>" + "The story. " * 20 + "</p></article>"
+    story = ("The story. " * 20).strip()
+    side = "<div class=sidebar><p>Other things</p></div><div id=comments><article class=comment><p>" + "I agree. " * 90 + "</p></article></div>"
+    for attributes in ("class='site has-sidebar'", "id=page-with-header", "style='overflow:hidden'", "aria-hidden=false", "class='site has-comments'", "data-id='menu'"):
+        for body in (article, article.replace("article", "div"), f"<main>{article}</main>", f"<div class='with-nav'>{article}</div>"):
+            assert Page(f"<body><div {attributes}>{body}{side}</div></body>").text(None) == story, (attributes, body)
+    for attributes in ("hidden", "aria-hidden=true", "class=sidebar", "class='related posts'"):
+        assert Page(f"<body>{article}<div {attributes}><article><p>Another story</p></article></div></body>").text(None) == story
+
+
 def test_host_layout_decides(spark):
     long = "word " * 80
     rows = [(i, f"https://Site.example:80/{i}", page(i, f"<p>{long}{i}</p>")) for i in range(12)]

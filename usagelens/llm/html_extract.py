@@ -9,7 +9,8 @@
    or without a host, uses its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out by
-tag, role, class and id wherever they stand.
+tag, role, class and id wherever they stand.  A wrapper may be named after such a part ("has-sidebar");
+it stays if the page's text is in it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ _TOKEN = re.compile(
     r"|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 CONTAINERS = frozenset("html body main article section div aside header footer nav form ul ol dl table td th head menu dialog fieldset blockquote details figure center".split())
@@ -44,6 +45,10 @@ LEFT_OUT_NAMES = frozenset(
     "disqus footer form header login menu modal nav navbar navigation newsletter notice notices outbrain pagination popup promo promoted promotion "
     "recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: Reader comments may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+#: A wrapper holds so many times the text that would otherwise be left of the page.
+WRAPPER = 10
 DEEPER = 0.8
 SPREAD = 64
 
@@ -53,6 +58,9 @@ class Page:
 
     def __init__(self, source: str) -> None:
         self.parents, self.paths, self.out = [-1], [""], [False]
+        self.tags = [""]
+        #: Containers left out by name, and whether they are named after comments.
+        self.named: dict[int, bool] = {}
         #: ``(container, in a link, text)``; a text of one space ends a block.
         self.pieces: list[tuple[int, bool, str]] = []
         open_, link = [("", 0)], False
@@ -79,21 +87,58 @@ class Page:
                         break
             elif not attributes.endswith("/"):
                 open_.append((tag, self._add(open_[-1][1], tag, attributes)))
+        self._leave_out()
 
     def _add(self, parent: int, tag: str, attributes: str) -> int:
-        names, out = [], tag in LEFT_OUT
+        names, out, found = [], tag in LEFT_OUT, set()
         if attributes:
             for key, *values in _ATTRIBUTE.findall(attributes):
                 value, key = "".join(values), key.lower()
                 if tag not in ("html", "body", "main", "article"):
-                    out = out or key == "hidden" or not LEFT_OUT_NAMES.isdisjoint(x.lower() for x in _NAME.findall(value))
+                    out = out or key == "hidden" or key == "aria-hidden" and value.lower() == "true"
+                if key in ("class", "id", "role"):
+                    found.update(x.lower() for x in _NAME.findall(value))
                 if key == "class":
                     names = sorted({re.sub(r"\d+", "", x) for x in value.split()})
         self.parents.append(parent)
         self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *names])}")
         self.out.append(out or self.out[parent])
+        self.tags.append(tag)
+        if tag not in ("html", "body", "main", "article") and not LEFT_OUT_NAMES.isdisjoint(found):
+            self.named[len(self.out) - 1] = not COMMENT_NAMES.isdisjoint(found)
         return len(self.parents) - 1
 
+    def _leave_out(self) -> None:
+        """Leave out the containers named after menus and the like, unless the page's text is in them."""
+        if not self.named:
+            return
+        n = len(self.parents)
+        # text in a container: all of it, and without the named containers inside
+        whole, free, article, main = [0] * n, [0] * n, [0] * n, [tag == "main" for tag in self.tags]
+        for where, link, text in self.pieces:
+            if not link and not self.out[where]:
+                whole[where] += len(text.strip())
+        free[:] = whole
+        for i in range(n - 1, 0, -1):
+            up = self.parents[i]
+            if self.tags[i] == "article":
+                article[i] = whole[i]
+            if not self.named.get(i):  # comments are no part of the page's text
+                whole[up] += whole[i]
+                article[up] = max(article[up], article[i])
+            if i not in self.named:
+                free[up] += free[i]
+            main[up] = main[up] or main[i] and not self.out[i]
+        kept = free[0]
+        for i in range(1, n):
+            self.out[i] = self.out[i] or self.out[self.parents[i]]
+            if i in self.named and not self.out[i]:
+                comments = self.named[i]
+                if main[i] or whole[i] and (not kept if comments else article[i] > kept or whole[i] > WRAPPER * kept):
+                    kept += free[i]
+                else:
+                    self.out[i] = True
+
     def best(self) -> tuple[int, float]:
         """The container that scores highest, the outermost on ties, and its score."""
         score = [0.0] * len(self.parents)
