@@ -1,3 +1,4 @@
+import functools
 import os
 import random
 import zlib
@@ -10,12 +11,17 @@ from usagelens.llm.packing import WordTokenizer, nnls, pack_documents, plan
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def whole(text):
+@functools.cache
+def tokenizer():
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(PATH)
     t.encode_special_tokens = True
-    return t.encode(text, add_special_tokens=False).ids
+    return t
+
+
+def whole(text):
+    return tokenizer().encode(text, add_special_tokens=False).ids
 
 
 def test_words_give_the_tokenizers_ids():

@@ -8,6 +8,7 @@ holds ``size`` tokens, so the plan is made from a histogram of at most ``size``
    they use up the histogram; the counts are rounded down.
 2. What is left, the short documents above all, goes by best fit into the gaps and then into
    new sequences, longest first, all documents of one length at a time.
+3. If best fit alone needs fewer sequences than the patterns, its plan is taken.
 
 Spark numbers the documents of each length and joins them with the plan.
 """
@@ -51,8 +52,8 @@ class WordTokenizer:
     """Token ids of texts under a tokenizer that treats each white-space-separated word alone.
 
     Ids are kept as little-endian 32-bit integers for each distinct word, since frequent
-    words make up most of a text.  Plain Latin words go straight to the tokenizer's model;
-    any other word goes through the whole tokenizer.
+    words make up most of a text.  Plain Latin words fall into parts that the tokenizer's model
+    takes directly, and whose ids are kept too; any other word goes through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,19 +63,25 @@ class WordTokenizer:
         self.whole.encode_special_tokens = True
         self.model = self.whole.model
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def part(self, part: str) -> bytes:
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(_ALPHABET)
+        ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return ids
 
     def word(self, raw: bytes) -> bytes:
         word = raw.decode()
-        if _PLAIN.fullmatch(word) and unicodedata.is_normalized("NFC", word):
-            ids = [t.id for part in _PIECES.findall(word.lower()) for t in self.model.tokenize(part.encode().decode("latin-1").translate(_ALPHABET))]
-        else:
-            ids = self.whole.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        if word.isprintable() if raw.isascii() else _PLAIN.fullmatch(word) and unicodedata.is_normalized("NFC", word):
+            parts = self.parts
+            return b"".join([parts.get(part) or self.part(part) for part in _PIECES.findall(word.lower())])
+        return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        for cache in (self.known, self.parts):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
         known = self.known
         for word in set(words).difference(known):
             known[word] = self.word(word)
@@ -153,8 +160,14 @@ def plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[i
     """Where the documents of each length go: ``(length, first, n, each, sequence, offset)``.
 
     Documents ``first`` to ``first + n - 1`` of that length fill sequences from ``sequence``
-    on, ``each`` of them side by side in every sequence from ``offset``.
+    on, ``each`` of them side by side in every sequence from ``offset``.  The fitted patterns
+    stand where they save sequences; when many documents are long, best fit alone may need fewer.
     """
+    return min((_plan(histogram, size, fitted) for fitted in (True, False)), key=lambda found: found[0])[1]
+
+
+def _plan(histogram: dict[int, int], size: int, fitted: bool) -> tuple[int, list[tuple[int, int, int, int, int, int]]]:
+    """The number of sequences and the places, with or without patterns."""
     left = np.zeros(size + 1, np.int64)
     for length, n in histogram.items():
         left[length] = n
@@ -168,11 +181,12 @@ def plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[i
 
     step = -(-size // STEPS)
     coarse = -(-np.arange(size + 1) // step)
-    ways = patterns()
+    ways = patterns() if fitted else []
     want = np.bincount(coarse, left, STEPS + 1)
-    fills = np.array([np.bincount(way, minlength=STEPS + 1) for way in ways], float).T
+    fills = np.array([np.bincount(way, minlength=STEPS + 1) for way in ways], float).reshape(len(ways), STEPS + 1).T
     wanted = want * (np.arange(STEPS + 1) >= SHORT) * (np.arange(STEPS + 1) <= STEPS - SHORT)
-    for way, times in zip(ways, np.floor(nnls(fills, wanted) + 1e-6).astype(int).tolist()):
+    repeats = nnls(fills, wanted) if fitted else np.empty(0)
+    for way, times in zip(ways, np.floor(repeats + 1e-6).astype(int).tolist()):
         while times:
             lengths = []
             for i, part in enumerate(way):
@@ -211,7 +225,7 @@ def plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[i
             if take < n:
                 gaps[free].append((sequence + take, n - take))
             free = length
-    return rows
+    return opened, rows
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

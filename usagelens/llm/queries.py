@@ -6,12 +6,26 @@ or for each result of the search.  Texts are returned as digests, which are easy
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import byte_bpe, embedding_dedup, html_extract, language_id, nearest, packing, relevance, simhash, substring_dedup
+from usagelens.llm import (
+    byte_bpe,
+    embedding_dedup,
+    html_extract,
+    language_id,
+    manifest,
+    nearest,
+    packing,
+    relevance,
+    simhash,
+    substring_dedup,
+    vector_codes,
+    vector_packing,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,3 +95,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the passages that repeat in the corpus."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document, as an example without a prompt, in sequences that need no padding."""
+    return vector_packing.pack_examples(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code with its error, that of its label, and a digest of the codebooks."""
+    found = vector_codes.compress(_table(spark, tables_dir, "embeddings"), carry=("label",))
+    codes = found.codes.checkpoint()
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    books = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    both = codes.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+    return both.select("vec_id", "code", "error", "label_error", F.lit(books).alias("codebooks_sha256"))
+
+
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of the documents, checked against a copy in which every seventh one's length is off by one.
+
+    The copy stands for a dataset that was changed after its manifest was made.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claimed = manifest.row_digest(["doc_id", "source", "lang", F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars")), "text"])
+    found = manifest.manifest(_table(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], claimed=claimed)
+    siblings = F.regexp_replace("proof", "[LR-]", "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
