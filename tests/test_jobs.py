@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from usagelens.config import HISTORY_SCHEMA
 from usagelens.operators import metrics, quality
+from usagelens.operators.history import merge_landing_into_history, reload_requests
 from usagelens.plans import jobs
 from usagelens.sinks import history_store, reports
 from usagelens.sources.landing import files_of_day, parse_events, read_minute_files
@@ -132,3 +134,41 @@ def test_events_of_one_day(spark):
     paths = ["r/big co/2026-01-31/1.json", "r/big co/2026-01-30/1.json", "r/Big co/2026-01-31/1.json"]
     files = spark.createDataFrame([(p, body) for p in paths], "file_path string, body string")
     assert [r.file_path for r in parse_events(files_of_day(files, "big co", "2026-01-31")).collect()] == paths[:1]
+
+
+def test_scheduled_runs_see_what_had_arrived(spark, tmp_path):
+    """Run dates go backwards, files arrive late and again, and one run comes before any file."""
+    root, layout = tmp_path / "landing", jobs.Layout(str(tmp_path / "out"))
+    at = lambda hour: dt.datetime(2026, 2, 3, hour, tzinfo=dt.timezone.utc)
+    arrivals = [("2026-01-31", "1.json", 2, ["u1", "u2"]), ("2026-02-01", "1.json", 4, ["u3"]), ("2025-02-02", "1.json", 6, ["u4"])]
+    for day, name, hour, names in arrivals:
+        land(root, "big co", day, name, *names)
+        os.utime(root / "big co" / day / name, (at(hour).timestamp(),) * 2)
+    runs = [(9, "2026-02-01", 1), (1, "2026-02-02", 3), (8, "2026-02-01", 3), (2, "2026-02-02", 4), (3, "2026-02-04", 5), (4, "2026-02-01", 7)]
+    calendar = spark.createDataFrame([(i, D(day), at(hour)) for i, day, hour in runs], "run_id long, as_of date, requested_at timestamp")
+    files = read_minute_files(spark, str(root))
+    got = jobs.scheduled_runs(spark, files, calendar, layout, windows=(1, 365)).collect()
+    present = {i: parse_events(files.where(files.modified_ts <= at(hour))) for i, _, hour in runs}
+    want = [(i, D(day), *r) for i, day, _ in runs for r in metrics.usage_report(present[i], day, (1, 365)).collect()]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want)) and {r.run_id for r in got} == {1, 2, 3, 4, 8}
+    again = jobs.scheduled_runs(spark, files, calendar, layout, windows=(1, 365)).where("run_id = 4").collect()
+    assert sorted(map(repr, map(tuple, again))) == sorted(repr(w) for w in want if w[0] == 4)
+
+
+def test_changes_turn_published_reports_into_restated_ones(spark, tmp_path):
+    layout, dates = jobs.Layout(str(tmp_path)), ["2026-01-31", "2026-02-01", "2026-02-03"]
+    stored = [event("c", "2026-01-30", "u1"), event("c", "2026-01-30", "u2"), event("c", "2026-01-31", None), event("d", "2026-01-30", "u1"), event(None, "2026-01-30", "u1")]
+    landed = [event("c", "2026-01-30", None, path="r/c/2026-01-30/u1.json"), event("c", "2026-02-01", "u5"), event(None, "2026-01-30", "u7")]
+    history, landed = (spark.createDataFrame(rows, HISTORY_SCHEMA) for rows in (stored, landed))
+    runs = spark.createDataFrame([(D(t),) for t in [*dates, dates[0]]], "as_of date")
+    before, after = ({(t, *r[:-1]): r[-1] for t in dates for r in metrics.usage_report(h, t, (1, 7)).collect()} for h in (history, merge_landing_into_history(history, landed)))
+    for t in dates:
+        reports.write_reports(metrics.usage_report(history, t, (1, 7)), layout.reports, t)
+    got = {(str(r[0]), *r[1:-2]): r[-2:] for r in jobs.restate_past_reports(runs, history, landed, layout, windows=(1, 7)).collect()}
+    assert got == {k: (before.get(k), after.get(k)) for k in before.keys() | after.keys() if before.get(k) != after.get(k)} != {}
+    assert {(t, *r[1:-1]): r[-1] for t in dates for r in reports.read_reports(spark, layout.reports, t).collect()} == after
+
+
+def test_reversed_reload_ranges_name_no_day(spark):
+    runs = spark.createDataFrame([(1, D("2026-02-01"), "reload", D("2026-01-31"), D("2026-01-29"), ["c"])], "run_id long, as_of date, kind string, reload_from date, reload_to date, clients array<string>")
+    assert reload_requests(runs, spark.createDataFrame([("c", D("2026-01-30"))], "client string, event_date date")).collect() == []

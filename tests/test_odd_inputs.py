@@ -22,9 +22,14 @@ def test_only_whole_json_objects_are_events(spark):
         '{"event_id":1} junk\n{"event_id":2}{"event_id":3}\n\t{"event_id":4}\n{"event_id":5},{"event_id":6}\n{"event_id":7}',
         '[{"event_id":10}] junk',
         '[{"event_id":11}, "{\\"event_id\\":12}", 13, {"event_id":14}]',
+        '{"event_id":20,"user_id":NaN}\n{"event_id":21}]\n{"event_id":22}],[{"event_id":23}\n[{"event_id":24}]\nnull\n{"user_id":"a"}',
+        ' [ {"event_id":30}, null, {"event_id":31} ] ',
+        '[{"event_id":40}],[{"event_id":41}]',
+        "[]",
     )
-    assert sorted(r.event_id for r in parse_events(df).collect()) == [4, 7, 11, 14]
-    assert sorted((r.file_path[-6], r.line_no) for r in quarantine(df).collect()) == [("0", 1), ("0", 2), ("0", 4), ("1", None)]
+    assert sorted(r.event_id or 0 for r in parse_events(df).collect()) == [0, 4, 7, 11, 14, 30, 31]
+    bad = [(0, 1), (0, 2), (0, 4), (1, None), (3, 1), (3, 2), (3, 3), (3, 4), (3, 5), (5, None)]
+    assert sorted((int(r.file_path[-6]), r.line_no) for r in quarantine(df).collect()) == bad
 
 
 def test_times_without_zone_or_clock(spark):
@@ -74,3 +79,8 @@ def test_live_report_survives_restarts(spark, tmp_path):
         jobs.usage_report_stream(spark, history, stream, "2026-02-01", f"{tmp_path}/out", f"{tmp_path}/checkpoints", windows=(1,))
         got = jobs.read_live_report(spark, f"{tmp_path}/out").where("metric = 'uniques'").collect()
         assert [r.value for r in got] == [3]
+    # the next day starts anew: its one-day window holds nothing yet
+    stream = sources.table_stream(spark, str(tmp_path), "landing_files")
+    jobs.usage_report_stream(spark, history, stream, "2026-02-02", f"{tmp_path}/out", f"{tmp_path}/checkpoints", windows=(1, 3))
+    got = jobs.read_live_report(spark, f"{tmp_path}/out").where("metric = 'uniques'").collect()
+    assert [(r.window_days, r.value) for r in got] == [(3, 3)]

@@ -18,18 +18,16 @@ FRAMING_EMPTY = "empty"
 FRAMING_ARRAY = "array"
 FRAMING_LINES = "lines"
 
-CORRUPT_FIELD = "_corrupt"
+# The parser stops at the end of the first document.  Each text is therefore put in brackets with a
+# closing mark after it: only a text that is one whole document leaves exactly the mark behind it.
+_MARK = "_end"
+_MARKED = f'{{"{_MARK}":"1"}}'
 
 # Every event key is read as text; numbers keep their decimal text and are cast afterwards.
-EVENT_TEXT_SCHEMA = ", ".join(f"`{k}` STRING" for k in EVENT_JSON_KEYS) + f", `{CORRUPT_FIELD}` STRING"
+EVENT_SCHEMA = "STRUCT<" + ", ".join(f"`{k}`: STRING" for k in (*EVENT_JSON_KEYS, _MARK)) + ">"
 
-# Strict JSON: single quotes are not accepted as string delimiters.
-PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowSingleQuotes": "false",
-}
-ARRAY_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Strict JSON: neither single quotes around strings nor NaN and infinite numbers.
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NON_BLANK = r"\S"
 
@@ -49,35 +47,39 @@ def framing(body) -> Column:
     )
 
 
-def parse_event_text(text) -> Column:
-    """Parse one JSON document into the event's text fields plus a corrupt-record marker."""
-    return F.from_json(_col(text), EVENT_TEXT_SCHEMA, PARSE_OPTIONS)
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _alone(text: Column) -> Column:
-    """The documents of a text that is one or more of them with commas between, else null.
+def _parse_object(text: Column) -> Column:
+    """The event in a text that is one JSON object, else an array that :func:`_is_object` refuses."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{_MARKED}]")), f"ARRAY<{EVENT_SCHEMA}>", PARSE_OPTIONS)
 
-    The parser stops at the end of the first document, so anything behind it only counts
-    as an error inside brackets.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRING>", ARRAY_OPTIONS)
 
+def _is_object(parsed: Column) -> Column:
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1)).getField(_MARK) == "1")
+    return F.coalesce(whole, F.lit(False))
 
-def _is_object(text: Column, parsed: Column) -> Column:
-    return text.rlike(r"^\s*\{") & parsed.getField(CORRUPT_FIELD).isNull() & (F.size(_alone(text)) == 1)
 
+def _units_of(texts: Column) -> Column:
+    """A unit for each text that is not blank, numbered from 1.  Nested steps parse each text only once."""
+    numbered = F.transform(texts, lambda text, i: F.struct((i + 1).cast("int").alias("unit_no"), text.alias("content")))
+    filled = F.filter(numbered, lambda u: u["content"].rlike(_NON_BLANK))
+    parsed = F.transform(filled, lambda u: F.struct(u["unit_no"], u["content"], _parse_object(u["content"]).alias("both")))
+    return F.transform(parsed, lambda u: F.struct(u["unit_no"], u["content"], F.get(u["both"], F.lit(0)).alias("parsed"), _is_object(u["both"]).alias("ok")))
 
-def _unit(no: Column, text: Column) -> Column:
-    parsed = parse_event_text(text)
-    return F.struct(
-        no.cast("int").alias("unit_no"),
-        text.alias("content"),
-        parsed.alias("parsed"),
-        F.coalesce(_is_object(text, parsed), F.lit(False)).alias("ok"),
-    )
 
+def _array_texts(body: Column) -> Column:
+    """The elements of a body that is one JSON array, as text; null for strings and for other bodies."""
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit(f",[{_MARKED}]]")), "ARRAY<ARRAY<STRING>>", PARSE_OPTIONS)
+    elements = F.when((F.size(whole) == 2) & (F.get(F.get(whole, F.lit(1)), F.lit(0)) == _MARKED), F.get(whole, F.lit(0)))
+    # a string loses its quotes above and could then pass for an object
+    values = F.from_json(body, "ARRAY<VARIANT>", PARSE_OPTIONS)
+    return F.transform(elements, lambda e, i: F.when(F.schema_of_variant(F.get(values, i)) != "STRING", e))
 
-def units(body, framing_col) -> Column:
+
+def units(body, framing_col, texts: bool = False) -> Column:
     """Array of ``struct<unit_no, content, parsed, ok>`` for one file.
 
     * lines: one unit per non-blank line, ``unit_no`` its 1-based line number (lines end at
@@ -85,22 +87,21 @@ def units(body, framing_col) -> Column:
     * array: one ``ok`` unit per object element (``unit_no`` its 1-based position); an array
       that does not parse gives a single bad unit holding the whole body.
     * empty: no unit.
+
+    ``content`` is always there for bad units, and for array elements only with ``texts``.
     """
-    b = _col(body)
-    fr = _col(framing_col)
-    line_units = F.filter(
-        F.transform(F.split(b, "\n", -1), lambda line, i: _unit(i + 1, line)),
-        lambda u: u.getField("content").rlike(_NON_BLANK),
-    )
-    elements = F.when(F.size(_alone(b)) == 1, F.from_json(b, "ARRAY<STRING>", ARRAY_OPTIONS))
-    # a string element loses its quotes above and could then pass for an object
-    values = F.from_json(b, "ARRAY<VARIANT>", ARRAY_OPTIONS)
-    element_units = F.filter(
-        F.transform(elements, lambda e, i: F.when(~F.coalesce(F.schema_of_variant(F.get(values, i)) == "STRING", F.lit(False)), _unit(i + 1, e))),
-        lambda u: F.coalesce(u.getField("ok"), F.lit(False)),
-    )
-    broken_array = F.array(_unit(F.lit(None), b).withField("ok", F.lit(False)))
-    array_units = F.when(elements.isNull(), broken_array).otherwise(element_units)
+    b, fr = _col(body), _col(framing_col)
+    line_units = _units_of(F.split(b, "\n", -1))
+    broken = F.array(F.struct(F.lit(None).cast("int").alias("unit_no"), b.alias("content"), F.lit(None).cast(EVENT_SCHEMA).alias("parsed"), F.lit(False).alias("ok")))
+    one_by_one = F.coalesce(F.filter(_units_of(_array_texts(b)), lambda u: u["ok"]), broken)
+    if texts:
+        array_units = one_by_one
+    else:
+        # most arrays hold nothing but objects and parse in one go
+        both = F.from_json(F.concat(F.lit("["), b, F.lit(f",[{_MARKED}]]")), f"ARRAY<ARRAY<{EVENT_SCHEMA}>>", PARSE_OPTIONS)
+        objects = _once(both, lambda x: F.when((F.size(x) == 2) & (F.get(F.get(x, F.lit(1)), F.lit(0)).getField(_MARK) == "1"), F.get(x, F.lit(0))))
+        found = F.transform(objects, lambda e, i: F.struct((i + 1).cast("int").alias("unit_no"), F.lit(None).cast("string").alias("content"), e.alias("parsed"), e.isNotNull().alias("ok")))
+        array_units = F.coalesce(F.filter(found, lambda u: u["ok"]), one_by_one)
     empty = F.filter(line_units, lambda u: F.lit(False))
     return F.when(fr == F.lit(FRAMING_LINES), line_units).when(fr == F.lit(FRAMING_ARRAY), array_units).otherwise(empty)
 

@@ -164,26 +164,23 @@ def merge_landing_into_history(spark: SparkSession, tables_dir: str) -> DataFram
     return history.merge_landing_into_history(current, landed, AS_OF)
 
 
-def client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Client-days with stored or landed events."""
-    stored = events(spark, tables_dir).select("client", "event_date")
-    return stored.union(landed_events(spark, tables_dir).select("client", "event_date"))
+def _reload(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, jobs.Layout]:
+    """Apply all reload requests to a saved copy of the history; returns their reports and where it is."""
+    layout = _layout(spark, name)
+    history_store.write_history(ev_src.as_history(click_events(spark, tables_dir)), layout.history)
+    landed = jobs.ingest(landing_files(spark, tables_dir), layout.quarantine)
+    return jobs.reload_job(spark, read_table(spark, tables_dir, "daily_runs"), landed, layout), layout
 
 
 def reload_client_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The events each request now finds in its client-days, after reloading them."""
-    reload_reports(spark, tables_dir)
-    runs = read_table(spark, tables_dir, "daily_runs")
-    requests = history.reload_requests(runs, client_days(spark, tables_dir))
-    current = ev_src.as_history(click_events(spark, tables_dir))
-    return history.reload_client_days(requests, current, landed_events(spark, tables_dir))
+    """The events each request finds in its client-days, after reloading them."""
+    _, layout = _reload(spark, tables_dir, "reload_client_days")
+    requests = history.reload_requests(read_table(spark, tables_dir, "daily_runs"), history_store.list_client_days(spark, layout.history))
+    return history.reload_client_days(requests, history_store.read_history(spark, layout.history, client_days=requests))
 
 
 def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout = _layout(spark, "reload_reports")
-    history_store.write_history(ev_src.as_history(click_events(spark, tables_dir)), layout.history)
-    landed = jobs.ingest(landing_files(spark, tables_dir), layout.quarantine)
-    return jobs.reload_job(spark, read_table(spark, tables_dir, "daily_runs"), landed, layout)
+    return _reload(spark, tables_dir, "reload_reports")[0]
 
 
 # ---------------------------------------------------------------- monitoring
@@ -335,6 +332,13 @@ def replay_run_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.replay_run_calendar(runs, events(spark, tables_dir), DEFAULT_WINDOWS)
 
 
+def restate_past_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    layout = _layout(spark, "restate_past_reports")
+    landed = jobs.ingest(landing_files(spark, tables_dir), layout.quarantine)
+    current = ev_src.as_history(click_events(spark, tables_dir))
+    return jobs.restate_past_reports(read_table(spark, tables_dir, "daily_runs"), current, landed, layout)
+
+
 # ---------------------------------------------------------------- streaming
 
 

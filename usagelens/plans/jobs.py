@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.config import DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS, REPORT_COLUMNS, as_date, check_windows
+from usagelens.config import DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS, HISTORY_COLUMNS, REPORT_COLUMNS, as_date, check_windows
 from usagelens.operators import history as hist
 from usagelens.operators import metrics
-from usagelens.session import checkpoint_root
+from usagelens.session import checkpoint_root, path_exists
 from usagelens.sinks import history_store, reports
 from usagelens.sinks.csv_export import snapshot_layout, write_csv
 from usagelens.sources import landing, snapshot
@@ -53,15 +53,41 @@ def report_and_write(spark: SparkSession, events: DataFrame, layout: Layout, as_
     return report
 
 
+def report_saved(spark: SparkSession, layout: Layout, as_of, windows, retention_days: int) -> DataFrame:
+    """Report on the saved history, from its daily state; no event is read."""
+    return report_and_write(spark, history_store.read_daily_state(spark, layout.history, as_of, retention_days), layout, as_of, windows)
+
+
 def ingest(files: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Events of the given minute files; what cannot be parsed is saved in ``quarantine_dir``."""
-    landing.quarantine(files).write.mode("overwrite").parquet(quarantine_dir)
-    return landing.parse_events(files)
+    """Events of the given minute files; what cannot be parsed is saved in ``quarantine_dir``.
+
+    Every body is parsed once: both outputs come from the same saved units.
+    """
+    checkpoint_root(files.sparkSession)
+    units = landing.parsed_units(files).checkpoint(eager=True)
+    landing.bad_units(units).write.mode("overwrite").parquet(quarantine_dir)
+    return landing.events_of(units)
 
 
 def _ingest_for(files: DataFrame, layout: Layout, as_of) -> DataFrame:
-    """Events landed for a run, parsed once and kept for the steps that read them."""
-    return ingest(files, f"{layout.quarantine}/run_date={as_date(as_of).isoformat()}").checkpoint(eager=True)
+    return ingest(files, f"{layout.quarantine}/run_date={as_date(as_of).isoformat()}")
+
+
+def merge_into_saved(
+    spark: SparkSession, landed: DataFrame, layout: Layout, as_of=None, retention_days: int = DEFAULT_RETENTION_DAYS, stored: DataFrame | None = None
+) -> None:
+    """Upsert landed events into the saved history by file path, and let days expired by ``as_of`` go.
+
+    Only client-days with landed events are read and written.  Without a saved history, one
+    starts from ``stored`` (history rows from elsewhere, if there are any) and the landed events.
+    """
+    if history_store.history_exists(spark, layout.history):
+        touched = landed.select("client", "event_date").distinct()
+        current, mode = history_store.read_history(spark, layout.history, client_days=touched), "upsert"
+    else:
+        current, mode = landed.limit(0) if stored is None else stored, "replace"
+    merged = hist.merge_landing_into_history(current, landed, as_of, retention_days)
+    history_store.write_history(merged, layout.history, as_of, retention_days, mode=mode)
 
 
 def daily_run(
@@ -76,10 +102,8 @@ def daily_run(
     """Merge newly landed files into the history, save it, and report.
 
     1. Parse the landed files with the declared event schema; quarantine bad content.
-    2. Upsert them into the saved history by file path.  Only client-days with landed files are
-       read and written.  The first run, which finds no saved history, starts from ``stored``
-       (history rows from elsewhere, if there are any) and saves everything.
-    3. Compute the three metrics for every client and window from the retained days and write
+    2. Upsert them into the saved history (:func:`merge_into_saved`) and drop expired days from it.
+    3. Compute the three metrics for every client and window from the saved daily state and write
        them under the run date, replacing any earlier copy.
 
     A run that was stopped is simply run again: the saved history changes only when its new
@@ -87,18 +111,8 @@ def daily_run(
     Returns the report.
     """
     checkpoint_root(spark)
-    landed = _ingest_for(landing_files, layout, as_of)
-    if history_store.history_exists(spark, layout.history):
-        touched = landed.select("client", "event_date").distinct()
-        current = history_store.read_history(spark, layout.history).join(touched, ["client", "event_date"], "left_semi")
-        mode = "upsert"
-    else:
-        current = landed.limit(0) if stored is None else stored
-        mode = "replace"
-    merged = hist.merge_landing_into_history(current, landed, as_of, retention_days)
-    history_store.write_history(merged, layout.history, as_of, retention_days, mode=mode)
-    saved = history_store.read_history(spark, layout.history, as_of, retention_days)
-    return report_and_write(spark, saved, layout, as_of, windows)
+    merge_into_saved(spark, _ingest_for(landing_files, layout, as_of), layout, as_of, retention_days, stored)
+    return report_saved(spark, layout, as_of, windows, retention_days)
 
 
 def cold_start_run(
@@ -117,8 +131,7 @@ def cold_start_run(
     checkpoint_root(spark)
     year = hist.backfill_history(stored_events, as_of, retention_days)
     history_store.write_history(year, layout.history, as_of, retention_days, mode="replace")
-    saved = history_store.read_history(spark, layout.history, as_of, retention_days)
-    return report_and_write(spark, saved, layout, as_of, windows)
+    return report_saved(spark, layout, as_of, windows, retention_days)
 
 
 def warm_start_run(
@@ -178,6 +191,66 @@ def replay_run_calendar(
     return metrics.usage_report_from_state(state, None, ws, run_date_col="run_date")
 
 
+def scheduled_run(spark: SparkSession, files: DataFrame, run_id: int, as_of, requested_at, layout: Layout, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """One scheduled run over a folder tree that keeps growing.
+
+    ``files`` are the tree's files as they are now.  Those present at ``requested_at`` that no earlier run
+    has taken extend the saved history, or start it; then the run reports on ``as_of``.  Which files were
+    taken is saved after the history: a run stopped in between takes them again, which changes
+    nothing.  No day expires here, since a later run may have an earlier date.  Returns the
+    report, which has no rows as long as there is no history.
+    """
+    taken = f"{layout.root}/taken"
+    new = files.where(F.col("modified_ts") <= F.lit(requested_at))
+    if path_exists(spark, taken):
+        known = spark.read.schema("file_path STRING, modified_ts TIMESTAMP").parquet(taken)
+        new = new.join(known, ["file_path", "modified_ts"], "left_anti")
+    if not new.isEmpty():
+        merge_into_saved(spark, ingest(new, f"{layout.quarantine}/run_id={run_id}"), layout)
+        new.select("file_path", "modified_ts").write.mode("append").parquet(taken)
+    if not history_store.history_exists(spark, layout.history):
+        return spark.createDataFrame([], reports.REPORT_SCHEMA_WITH_RUN_DATE).drop("run_date")
+    report = metrics.usage_report(history_store.read_daily_state(spark, layout.history), as_of, windows).checkpoint(eager=True)
+    reports.write_reports(report, f"{layout.reports}/run_id={run_id}", as_of)
+    return report
+
+
+def scheduled_runs(spark: SparkSession, files: DataFrame, runs: DataFrame, layout: Layout, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Every requested run in the order of the requests, each as :func:`scheduled_run`.
+
+    Returns all reports with ``run_id`` and ``run_date``.
+    """
+    checkpoint_root(spark)
+    done = []
+    for run in runs.select("run_id", "as_of", "requested_at").orderBy("requested_at", "run_id").collect():
+        report = scheduled_run(spark, files, run.run_id, run.as_of, run.requested_at, layout, windows)
+        done.append(report.select(F.lit(run.run_id).alias("run_id"), F.lit(run.as_of).alias("run_date"), *REPORT_COLUMNS))
+    return reduce(DataFrame.unionByName, done) if done else spark.createDataFrame([], f"run_id BIGINT, {reports.REPORT_SCHEMA_WITH_RUN_DATE}")
+
+
+def restate_past_reports(runs: DataFrame, events: DataFrame, landed: DataFrame, layout: Layout, windows=DEFAULT_WINDOWS) -> DataFrame:
+    """Figures of past reports that late or re-delivered files change, for every run date of ``runs``.
+
+    Compares the reports over ``events`` with those over the history that has ``landed`` merged in.
+    A client's figures depend on its own events alone, so only clients with landed files are
+    computed.  Each report (run date, metric, client and window) with a changed figure is written
+    anew under the layout, and all others stay.  Returns ``run_date``, the report's keys,
+    ``published_value`` and ``restated_value``; null where that report lacks the key.
+    """
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    clients = landed.select("client").distinct()
+    old = events.join(clients, events["client"].eqNullSafe(clients["client"]), "left_semi").select(*HISTORY_COLUMNS)
+    published, restated = (replay_run_calendar(runs, h, windows).checkpoint() for h in (old, hist.merge_landing_into_history(old, landed)))
+    keys = [c for c in restated.columns if c != "value"]
+    both = published.withColumn("published_value", F.col("value")).unionByName(restated.withColumn("restated_value", F.col("value")), allowMissingColumns=True)
+    # grouping treats null keys as equal, and each side has a key once
+    values = both.groupBy(*keys).agg(F.max("published_value").alias("published_value"), F.max("restated_value").alias("restated_value"))
+    changed = values.where(~F.col("published_value").eqNullSafe(F.col("restated_value"))).checkpoint()
+    reports.rewrite_reports(restated, changed, layout.reports)
+    return changed
+
+
 def reload_job(
     spark: SparkSession,
     runs: DataFrame,
@@ -200,8 +273,7 @@ def reload_job(
         pairs = requested.where(F.col("run_id") == run_id).select("client", "event_date")
         fresh = landed.join(pairs, ["client", "event_date"], "left_semi")
         history_store.write_history(fresh, layout.history, mode="upsert")
-        saved = history_store.read_history(spark, layout.history, as_of, retention_days)
-        report = report_and_write(spark, saved, layout, as_of, windows)
+        report = report_saved(spark, layout, as_of, windows, retention_days)
         reissued.append(report.select(F.lit(run_id).alias("run_id"), F.lit(as_of).alias("run_date"), *REPORT_COLUMNS))
     if not reissued:
         return spark.createDataFrame([], f"run_id BIGINT, {reports.REPORT_SCHEMA_WITH_RUN_DATE}")

@@ -61,10 +61,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return [status.getPath().toString() for status in statuses or []]
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path pattern."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found))
+    return bool(matching_paths(spark, pattern))
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

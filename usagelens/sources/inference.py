@@ -1,10 +1,8 @@
 """Field names and types actually present in raw event files.
 
-Each event object is parsed to a ``map<string, variant>``; the kind of every value is read
-from its variant type, and objects nested in values are opened level by level.  Spark
-aggregates the kinds per field path in a distributed pass; only the per-path summary
-(one row per distinct field path, the size of the schema) reaches the driver, where the
-type names are assembled.
+Each task reads its event objects once and keeps one summary for each top-level key, whatever the
+nesting below it.  The summaries of a key meet in one group, which merges them and names the type,
+so neither values nor single fields pass through the driver.
 
 Type rules, per field over its non-null values: all integers -> ``bigint``; all numbers
 with at least one fraction or exponent -> ``double``; all booleans -> ``boolean``; all
@@ -15,83 +13,68 @@ with keys in name order and the same rules inside; anything else, or only nulls
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+import json
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from usagelens.sources.landing import event_objects
 
+#: Readers accept objects nested this deep; each level costs a few Python calls.
+MOST_NESTED = 1000
+_KINDS = {int: "bigint", float: "double", bool: "boolean", str: "string", list: "array", dict: "struct"}
+
+
+def _add(summary: dict, value: object) -> None:
+    """Note a value's kind, and the fields of an object below it."""
+    if value is None:
+        return
+    kind = _KINDS[type(value)]
+    fields = summary.setdefault(kind, {})
+    if kind == "struct":
+        for name, inner in value.items():
+            _add(fields.setdefault(name, {}), inner)
 
-def value_kind(value, written) -> "F.Column":
-    """Kind of a variant value: int, frac, bool, str, array, object, other; null for JSON null.
 
-    A variant drops trailing zeros, so whether a number has a fraction shows in its text.
-    """
-    s = F.schema_of_variant(value)
-    return (
-        F.when(s == "VOID", F.lit(None).cast("string"))
-        .when((s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | s.startswith("DECIMAL")) & written.rlike("[.eE]"), "frac")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\([0-9]+,0\)$"), "int")
-        .when(s.isin("DOUBLE", "FLOAT") | s.startswith("DECIMAL"), "frac")
-        .when(s == "BOOLEAN", "bool")
-        .when(s == "STRING", "str")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s.startswith("OBJECT"), "object")
-        .otherwise("other")
-    )
+def _merge(into: dict, other: dict) -> dict:
+    for name, inner in other.items():
+        _merge(into.setdefault(name, {}), inner)
+    return into
+
+
+def _type(summary: dict) -> str:
+    if set(summary) == {"bigint", "double"}:
+        return "double"
+    if len(summary) != 1:
+        return "string"
+    ((kind, fields),) = summary.items()
+    return f"struct<{','.join(f'{name}:{_type(fields[name])}' for name in sorted(fields))}>" if kind == "struct" else kind
 
 
 def infer_event_schema(files: DataFrame) -> DataFrame:
     """One row per top-level key of the event objects: ``field, data_type, objects``."""
-    spark: SparkSession = files.sparkSession
-    objs = event_objects(files, valid_folders_only=False)
-    level = _values(objs.select(F.col("content").alias("json")), None)
-    summary: dict[tuple[str, ...], tuple[set, int]] = {}
-    while True:
-        rows = level.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.count(F.lit(1)).alias("n")).collect()
-        if not rows:
-            break
-        for r in rows:
-            summary[tuple(r["path"])] = (set(r["kinds"]), r["n"])
-        if not any("object" in r["kinds"] for r in rows):
-            break
-        nested = level.where(F.col("kind") == "object").select("path", F.col("written").alias("json"))
-        level = _values(nested, "path")
-
-    def type_of(path: tuple[str, ...]) -> str:
-        kinds = summary[path][0]
-        if not kinds:
-            return "string"
-        if kinds == {"int"}:
-            return "bigint"
-        if kinds <= {"int", "frac"}:
-            return "double"
-        if kinds == {"bool"}:
-            return "boolean"
-        if kinds == {"array"}:
-            return "array"
-        if kinds == {"object"}:
-            children = sorted(p[-1] for p in summary if len(p) == len(path) + 1 and p[:-1] == path)
-            return "struct<" + ",".join(f"{c}:{type_of(path + (c,))}" for c in children) + ">"
-        return "string"
 
-    out = [(p[0], type_of(p), n) for p, (_, n) in sorted(summary.items()) if len(p) == 1]
-    schema = T.StructType(
-        [
-            T.StructField("field", T.StringType()),
-            T.StructField("data_type", T.StringType()),
-            T.StructField("objects", T.LongType()),
-        ]
-    )
-    return spark.createDataFrame(out, schema)
-
-
-def _values(df: DataFrame, path_col: str | None) -> DataFrame:
-    """Explode JSON objects into ``(path, value, kind)``, one row per key held."""
-    kv = df.select(
-        *([path_col] if path_col else []),
-        F.from_json(F.col("json"), "MAP<STRING, STRING>").alias("texts"),
-        F.explode(F.from_json(F.col("json"), "MAP<STRING, VARIANT>")).alias("key", "value"),
-    ).withColumn("written", F.try_element_at("texts", F.col("key")))
-    path = F.concat(F.col(path_col), F.array("key")) if path_col else F.array("key")
-    return kv.select(path.alias("path"), "written", value_kind(F.col("value"), F.col("written")).alias("kind"))
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sys.setrecursionlimit(10 * MOST_NESTED)
+        found: dict[str, dict] = {}
+        objects: dict[str, int] = {}
+        for batch in batches:
+            for text in batch.column("content"):
+                for name, value in json.loads(text.as_py()).items():
+                    _add(found.setdefault(name, {}), value)
+                    objects[name] = objects.get(name, 0) + 1
+        summaries = pa.array([json.dumps(s) for s in found.values()], pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), summaries, pa.array(list(objects.values()), pa.int64())], ["field", "summary", "objects"])
+
+    def finish(parts: pa.Table) -> pa.Table:
+        sys.setrecursionlimit(10 * MOST_NESTED)
+        merged: dict = {}
+        for part in parts.column("summary").to_pylist():
+            _merge(merged, json.loads(part))
+        return pa.table({"field": [parts.column("field")[0].as_py()], "data_type": [_type(merged)], "objects": [sum(parts.column("objects").to_pylist())]})
+
+    objects = event_objects(files, valid_folders_only=False).select("content")
+    parts = objects.mapInArrow(summarise, "field string, summary string, objects long")
+    return parts.groupBy("field").applyInArrow(finish, "field string, data_type string, objects long")

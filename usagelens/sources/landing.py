@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.config import HISTORY_COLUMNS, as_date
+from usagelens.config import HISTORY_COLUMNS, PAYLOAD_COLUMNS, as_date
 from usagelens.functions import jsonunits as J
 from usagelens.functions.paths import client_folder, day_folder, decode_uri_path, folder_date
 from usagelens.session import glob_matches
@@ -44,50 +44,55 @@ def _glob_escape(name: str) -> str:
     return "".join("\\" + ch if ch in "{}[]*?,\\" else ch for ch in name)
 
 
-def with_units(files: DataFrame) -> DataFrame:
+def with_units(files: DataFrame, texts: bool = False) -> DataFrame:
     """Add ``client``, ``day_folder``, ``event_date`` (null if invalid), ``framing`` and ``units``."""
     return (
         files.withColumn("client", client_folder("file_path"))
         .withColumn("day_folder", day_folder("file_path"))
         .withColumn("event_date", folder_date(F.col("day_folder")))
         .withColumn("framing", J.framing("body"))
-        .withColumn("units", J.units("body", "framing"))
+        .withColumn("units", J.units("body", "framing", texts))
     )
 
 
-def parse_events(files: DataFrame, valid_folders_only: bool = True) -> DataFrame:
-    """Typed event rows of the files, in the history's columns.
+def parsed_units(files: DataFrame) -> DataFrame:
+    """Events and bad content of files in valid day folders, one row each, from one parse.
+
+    :func:`events_of` and :func:`bad_units` take their rows from it.
+    """
+    df = with_units(files).where(F.col("event_date").isNotNull())
+    unit = df.select("client", "event_date", "file_path", "framing", F.explode("units").alias("u"))
+    # the text of an event is in its fields by now
+    return unit.select("client", "event_date", "file_path", "framing", "u.unit_no", "u.ok", "u.parsed", F.when(~F.col("u.ok"), F.col("u.content")).alias("content"))
+
+
+def events_of(units: DataFrame) -> DataFrame:
+    """Typed event rows, in the history's columns.
 
     Keys missing or null give null; numbers in text fields keep their decimal text;
     ``event_ts`` is the ``ts`` text read as a UTC instant.  Values are not trimmed or
-    case-folded.  Files in invalid day folders are skipped unless asked otherwise.
+    case-folded.
     """
-    df = with_units(files)
-    if valid_folders_only:
-        df = df.where(F.col("event_date").isNotNull())
-    ev = df.select(
-        "client",
-        "event_date",
-        "file_path",
-        F.explode(F.filter("units", lambda u: u.getField("ok"))).alias("u"),
-    )
-    p = F.col("u.parsed")
-    return ev.select(
-        "client",
-        "event_date",
-        F.expr("try_cast(u.parsed.event_id AS BIGINT)").alias("event_id"),
-        p.getField("account_id").alias("account_id"),
-        p.getField("user_id").alias("user_id"),
-        p.getField("module").alias("module"),
-        p.getField("activity").alias("activity"),
-        J.utc_instant(p.getField("ts")).alias("event_ts"),
-        "file_path",
-    ).select(*HISTORY_COLUMNS)
+    texts = [F.col(f"parsed.{c}") for c in PAYLOAD_COLUMNS]
+    event_id = F.expr("try_cast(parsed.event_id AS BIGINT)").alias("event_id")
+    rows = units.where("ok").select("client", "event_date", event_id, *texts, J.utc_instant(F.col("parsed.ts")).alias("event_ts"), "file_path")
+    return rows.select(*HISTORY_COLUMNS)
+
+
+def bad_units(units: DataFrame) -> DataFrame:
+    """Content that could not be parsed, one row per bad line or unparsable array."""
+    reason = F.when(F.col("framing") == J.FRAMING_ARRAY, F.lit("unparsable_array")).otherwise(F.lit("bad_line"))
+    return units.where("NOT ok").select("file_path", F.col("unit_no").alias("line_no"), reason.alias("reason"), "content")
+
+
+def parse_events(files: DataFrame) -> DataFrame:
+    """The events of files in valid day folders (see :func:`events_of`)."""
+    return events_of(parsed_units(files))
 
 
 def event_objects(files: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     """Raw JSON text of every event object, with ``file_path``, ``client`` and ``event_date``."""
-    df = with_units(files)
+    df = with_units(files, texts=True)
     if valid_folders_only:
         df = df.where(F.col("event_date").isNotNull())
     return df.select(
@@ -99,24 +104,8 @@ def event_objects(files: DataFrame, valid_folders_only: bool = True) -> DataFram
 
 
 def quarantine(files: DataFrame) -> DataFrame:
-    """Content that could not be parsed, one row per bad line or unparsable array.
-
-    Files in invalid folders and empty files are not quarantined.
-    """
-    df = with_units(files).where(F.col("event_date").isNotNull())
-    bad = df.select(
-        "file_path",
-        "framing",
-        F.explode(F.filter("units", lambda u: ~u.getField("ok"))).alias("u"),
-    )
-    return bad.select(
-        "file_path",
-        F.col("u.unit_no").alias("line_no"),
-        F.when(F.col("framing") == J.FRAMING_ARRAY, F.lit("unparsable_array"))
-        .otherwise(F.lit("bad_line"))
-        .alias("reason"),
-        F.col("u.content").alias("content"),
-    )
+    """What :func:`bad_units` finds in the files; those in invalid folders and empty ones are not quarantined."""
+    return bad_units(parsed_units(files))
 
 
 def validate(files: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from usagelens.config import DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS, HISTORY_COLUMNS, HISTORY_SCHEMA, REPORT_COLUMNS
-from usagelens.operators import history as hist
 from usagelens.operators import metrics
-from usagelens.session import path_exists
+from usagelens.plans.jobs import Layout, ingest, merge_into_saved
+from usagelens.sinks import history_store
 from usagelens.sources import landing
 from usagelens.sources.events import valid_events
 
@@ -79,38 +78,28 @@ def usage_report_stream(
 ) -> None:
     """Keep the three usage metrics current as minute files land.
 
-    Every start first computes all reports from ``history`` and the files landed before it.
-    Then, per micro-batch: the batch's events are saved under its batch id (replacing any
-    earlier attempt), and the clients it touches are recomputed from their history upserted
-    with every file landed so far (the latest copy of a path wins) and written over their
-    old report.  A client's report depends only on that client's data, so untouched clients
-    are left as they are.
+    The first start saves ``history``; later ones go on from what is saved.  Every start first
+    replaces all reports by those of its run date, so a new day begins without yesterday's figures.
+    Then each micro-batch is merged into the saved history by file path, which reads and
+    writes only the client-days it touches, and the reports of its clients are computed again from
+    their saved daily state.  A batch that runs twice gives the same history.
     """
-    reports_dir = f"{out_dir}/reports"
-    landed_dir = f"{out_dir}/landed"
-    history = history.select(*HISTORY_COLUMNS)
-    landed_schema = StructType([*HISTORY_SCHEMA.fields, StructField("batch_id", LongType())])
-
-    def report(up_to: int | None = None, clients: DataFrame | None = None) -> DataFrame:
-        mine = history if clients is None else history.join(clients, "client", "left_semi")
-        if path_exists(spark, landed_dir):
-            landed = spark.read.schema(landed_schema).parquet(landed_dir)
-            if up_to is not None:
-                landed = landed.where(F.col("batch_id") <= up_to)
-            if clients is not None:
-                landed = landed.join(clients, "client", "left_semi")
-            latest = landed.groupBy("file_path").agg(F.max("batch_id").alias("batch_id"))
-            landed = landed.join(latest, ["file_path", "batch_id"], "left_semi")
-            mine = hist.merge_landing_into_history(mine, landed.select(*HISTORY_COLUMNS), as_of, retention_days)
-        return metrics.usage_report(mine, as_of, windows)
-
-    _write_client_reports(report(), reports_dir)
+    layout, reports_dir = Layout(out_dir), f"{out_dir}/reports"
+
+    def report(clients: DataFrame | None = None) -> DataFrame:
+        daily = history_store.read_daily_state(spark, layout.history, as_of, retention_days)
+        if clients is not None:
+            daily = daily.join(clients, daily["client"].eqNullSafe(clients["client"]), "left_semi")
+        return metrics.usage_report(daily, as_of, windows)
+
+    if not history_store.history_exists(spark, layout.history):
+        history_store.write_history(history, layout.history, as_of, retention_days)
+    _write_client_reports(report(), reports_dir, "static")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch_dir = f"{landed_dir}/batch_id={batch_id}"
-        landing.parse_events(batch).write.mode("overwrite").parquet(batch_dir)
-        touched = spark.read.schema(HISTORY_SCHEMA).parquet(batch_dir).select("client").distinct()
-        _write_client_reports(report(batch_id, touched), reports_dir)
+        landed = ingest(batch, f"{layout.quarantine}/batch_id={batch_id}")
+        merge_into_saved(spark, landed, layout, as_of, retention_days)
+        _write_client_reports(report(landed.select("client").distinct()), reports_dir, "dynamic")
 
     (
         files.writeStream.foreachBatch(refresh)
@@ -121,13 +110,13 @@ def usage_report_stream(
     )
 
 
-def _write_client_reports(report: DataFrame, reports_dir: str) -> None:
-    """Replace the report folders of the clients present in ``report``."""
+def _write_client_reports(report: DataFrame, reports_dir: str, replaced: str) -> None:
+    """Replace all report folders (``static``), or those of the clients present in ``report`` (``dynamic``)."""
     (
         report.select(*REPORT_COLUMNS)
         .hint("rebalance", "client")  # few files for each client, and several tasks for a large one
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", replaced)
         .partitionBy("client")
         .parquet(reports_dir)
     )
