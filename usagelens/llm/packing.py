@@ -16,6 +16,7 @@ Spark numbers the documents of each length and joins them with the plan.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from array import array
@@ -43,9 +44,11 @@ STEPS, SHORT, MOST_PARTS = 64, 10, 4
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The same for lower-case ASCII words, which Python's own engine splits faster.
+_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 #: Latin words in composed form whose lower case has one letter for each letter.
 _PLAIN = regex.compile(r"[\x21-\x7E¡-įı-ɏ]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS, CACHED_PARTS = 500_000, 100_000
 
 
 class WordTokenizer:
@@ -72,15 +75,19 @@ class WordTokenizer:
 
     def word(self, raw: bytes) -> bytes:
         word = raw.decode()
-        if word.isprintable() if raw.isascii() else _PLAIN.fullmatch(word) and unicodedata.is_normalized("NFC", word):
-            parts = self.parts
-            return b"".join([parts.get(part) or self.part(part) for part in _PIECES.findall(word.lower())])
-        return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        if raw.isascii() and word.isprintable():
+            found = _ASCII_PIECES.findall(word.lower())
+        elif _PLAIN.fullmatch(word) and unicodedata.is_normalized("NFC", word):
+            found = _PIECES.findall(word.lower())
+        else:
+            return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        parts = self.parts
+        return b"".join([parts.get(part) or self.part(part) for part in found])
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        for cache in (self.known, self.parts):
-            if len(cache) > CACHED_WORDS:
+        for cache, most in ((self.known, CACHED_WORDS), (self.parts, CACHED_PARTS)):
+            if len(cache) > most:
                 cache.clear()
         known = self.known
         for word in set(words).difference(known):

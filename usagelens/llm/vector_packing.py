@@ -70,8 +70,9 @@ class Packer:
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], np.int64)
         if (self.limits < 1).any():
             raise ValueError(f"limits must be positive, got {limits}")
+        self.shares = 1 / self.limits.astype(float) ** 2
         self.examples: list[Example] = []
-        self.needs = np.zeros((3, 2 * POOL), np.int64)
+        self.needs = np.zeros((3, 2 * POOL))
         self.tokens = 0
 
     def add(self, example: Example) -> None:
@@ -97,10 +98,11 @@ class Packer:
         free, pieces = self.limits.copy(), []
         while self.examples and free.min() > 0:
             needs = self.needs[:, : len(self.examples)]
-            match = (free / self.limits**2) @ needs
-            whole = np.where((needs <= free[:, None]).all(0), match, -1)
+            match = (free * self.shares) @ needs
+            tokens, segments, loss = needs <= free[:, None]
+            whole = match * (tokens & segments & loss)
             best = int(whole.argmax())
-            if whole[best] >= 0:
+            if whole[best] > 0:
                 example = self.take(best)
                 stop = len(example.ids) // 4
             else:
