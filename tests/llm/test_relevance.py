@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from usagelens.llm import relevance as module
 from usagelens.llm.relevance import PRIOR, UNSEEN, VOCABULARY, relevance
 
@@ -55,3 +57,18 @@ def test_every_word_of_a_large_vocabulary_has_its_own_count(spark, monkeypatch):
         for r in got:
             assert math.isclose(r.target_loss, one(rows[r.doc_id][1]), abs_tol=1e-4)
             assert math.isclose(r.background_loss, two(rows[r.doc_id][1]), abs_tol=1e-4)
+
+
+def test_marked_texts_are_a_target_like_a_table_of_them(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(40))), [True, False, None][i % 3]) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3)
+    marked, apart = (sorted(relevance(df, target).collect()) for target in (F.col("good"), df.where("good")))
+    assert len(marked) == len(apart) == len(rows)
+    one, two = by_hand([t for _, t, good in rows if good]), by_hand([t for _, t, _ in rows])
+    for a, b in zip(marked, apart):
+        text = rows[a.doc_id][1]
+        assert a.doc_id == b.doc_id and a.n_words == b.n_words == len(text.split())
+        if a.n_words:
+            assert math.isclose(a.target_loss, one(text), abs_tol=1e-4) and math.isclose(b.target_loss, one(text), abs_tol=1e-4)
+            assert math.isclose(a.background_loss, two(text), abs_tol=1e-4) and math.isclose(b.background_loss, two(text), abs_tol=1e-4)

@@ -27,6 +27,9 @@ from usagelens.llm import (
     vector_packing,
 )
 
+#: So many ids, at most, go to every executor at once: some 100 MB.
+BROADCAST_IDS = 1 << 22
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -60,8 +63,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_quality_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like those labelled as high quality."""
     docs = _table(spark, tables_dir, "documents")
-    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return relevance.relevance(docs, docs.join(good, "doc_id", "left_semi"))
+    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    if good.count() <= BROADCAST_IDS:  # else the texts are shuffled to the ids
+        good = F.broadcast(good)
+    return relevance.relevance(docs.join(good, "doc_id", "left"), F.col("good"))
 
 
 def held_out() -> Column:
