@@ -1,3 +1,6 @@
+import pytest
+
+from usagelens.llm import html_extract
 from usagelens.llm.html_extract import Page, main_text
 
 # made-up pages
@@ -26,7 +29,16 @@ def test_wrappers_named_after_a_part_of_the_page_stay():
         assert Page(f"<body>{article}<div {attributes}><article><p>Another story</p></article></div></body>").text(None) == story
 
 
-def test_host_layout_decides(spark):
+def test_very_deep_pages():
+    source = "<div class=a1>" * 100_000 + "The text" + "</section>" * 100_000 + "</div>" * 100_000 + "<p>end"
+    page = Page(source)
+    path = page.path(page.best()[0])
+    assert path == "/div.a" * 100_000 and page.text(path) == page.text("/div.b") == "The text"
+
+
+@pytest.mark.parametrize("large_hosts", [1 << 16, 1])
+def test_host_layout_decides(spark, monkeypatch, large_hosts):
+    monkeypatch.setattr(html_extract, "LARGE_HOSTS", large_hosts)
     long = "word " * 80
     rows = [(i, f"https://Site.example:80/{i}", page(i, f"<p>{long}{i}</p>")) for i in range(12)]
     # the short article is found although another box holds more text

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.words import slices
+from usagelens.session import checkpoint_root
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -50,20 +52,23 @@ COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 #: A wrapper holds so many times the text that would otherwise be left of the page.
 WRAPPER = 10
 DEEPER = 0.8
-SPREAD = 64
+#: A host with more than this part of all pages is joined without a shuffle; there can be no more such hosts.
+LARGE_HOSTS = 1 << 16
 
 
 class Page:
-    """A page as containers (parent, path, left out) and the text pieces in them."""
+    """A page as containers (parent, number of the path, left out) and the text pieces in them."""
 
     def __init__(self, source: str) -> None:
-        self.parents, self.paths, self.out = [-1], [""], [False]
+        self.parents, self.paths, self.out = [-1], [0], [False]
+        #: Number of the path that a step leads to from another path, so that memory does not grow with depth.
+        self.steps: dict[tuple[int, str], int] = {}
         self.tags = [""]
         #: Containers left out by name, and whether they are named after comments.
         self.named: dict[int, bool] = {}
         #: ``(container, in a link, text)``; a text of one space ends a block.
         self.pieces: list[tuple[int, bool, str]] = []
-        open_, link = [("", 0)], False
+        open_, n_open, link = [("", 0)], Counter(), False
         for m in _TOKEN.finditer(source):
             _, closing, tag, attributes, text = m.groups()
             if text is not None:
@@ -81,12 +86,14 @@ class Page:
                 continue
             link = False
             if closing:
-                for i in range(len(open_) - 1, 0, -1):
-                    if open_[i][0] == tag:
-                        del open_[i:]
-                        break
+                ended = not n_open[tag]
+                while not ended:
+                    last, _ = open_.pop()
+                    n_open[last] -= 1
+                    ended = last == tag
             elif not attributes.endswith("/"):
                 open_.append((tag, self._add(open_[-1][1], tag, attributes)))
+                n_open[tag] += 1
         self._leave_out()
 
     def _add(self, parent: int, tag: str, attributes: str) -> int:
@@ -99,9 +106,9 @@ class Page:
                 if key in ("class", "id", "role"):
                     found.update(x.lower() for x in _NAME.findall(value))
                 if key == "class":
-                    names = sorted({re.sub(r"\d+", "", x) for x in value.split()})
+                    names = sorted({re.sub(r"[\d/]+", "", x) for x in value.split()})
         self.parents.append(parent)
-        self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *names])}")
+        self.paths.append(self.steps.setdefault((self.paths[parent], ".".join([tag, *names])), len(self.steps) + 1))
         self.out.append(out or self.out[parent])
         self.tags.append(tag)
         if tag not in ("html", "body", "main", "article") and not LEFT_OUT_NAMES.isdisjoint(found):
@@ -150,9 +157,21 @@ class Page:
         top = max(range(len(score)), key=lambda i: (score[i], -i))
         return top, score[top]
 
+    def path(self, container: int) -> str:
+        """The steps to a container, each after a slash."""
+        before = {path: (parent, step) for (parent, step), path in self.steps.items()}
+        at, steps = self.paths[container], [""]
+        while at:
+            at, step = before[at]
+            steps.append(step)
+        return "/".join([*steps[:1], *reversed(steps[1:])])
+
     def text(self, path: str | None) -> str:
         """The text in the containers on ``path``, or in the page's best one."""
-        inside = [p == path for p in self.paths]
+        wanted = None if path is None else 0
+        for step in (path or "").split("/")[1:]:
+            wanted = self.steps.get((wanted, step))
+        inside = [p == wanted for p in self.paths]
         if not any(inside):
             inside[self.best()[0]] = True
         for i in range(1, len(inside)):
@@ -169,7 +188,7 @@ def host(url: Column | str) -> Column:
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and ``path``: the container path that most pages of each host vote for.
+    """``host``, ``path`` and ``n``: the container path that most pages of each host vote for, and the host's votes.
 
     Ties go to the path with more text, then to the first by name.
     """
@@ -180,13 +199,13 @@ def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             for source in batch.column("html"):
                 page = Page(source.as_py() or "")
                 top, score = page.best()
-                votes.append((page.paths[top], score) if score > 0 else (None, 0.0))
+                votes.append((page.path(top), score) if score > 0 else (None, 0.0))
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([v[0] for v in votes], pa.string()), pa.array([v[1] for v in votes])], ["host", "path", "score"])
 
     known = pages.select(host(url_col).alias("host"), F.col(html_col).alias("html")).where("host IS NOT NULL")
     votes = known.mapInArrow(vote, "host string, path string, score double").where("path IS NOT NULL")
     counted = votes.groupBy("host", "path").agg(F.count("*").alias("n"), F.round(F.sum("score")).alias("score"))
-    return counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), -F.col("score"), "path")).alias("path"))
+    return counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), -F.col("score"), "path")).alias("path"), F.sum("n").alias("n"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -196,10 +215,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     empty page, and one with nothing but menus and the like, gives an empty text.
     """
     wanted = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host(url_col).alias("host"))
-    # a host may have a third of all pages, so its pages are dealt to SPREAD tasks and its path is repeated for each
-    paths = host_paths(pages, url_col, html_col).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    wanted = wanted.withColumn("share", F.pmod(F.xxhash64("id", "html"), F.lit(SPREAD)).cast("int"))
-    joined = wanted.join(paths, ["host", "share"], "left").select("id", "url", "html", "path")
+    checkpoint_root(pages.sparkSession)
+    paths = host_paths(pages, url_col, html_col).checkpoint()
+    votes = paths.agg(F.sum("n")).first()[0] or 0
+    large = paths.where(F.col("n") * LARGE_HOSTS > votes).select("host", "path", F.lit(True).alias("known"))
+    wanted = wanted.join(F.broadcast(large), "host", "left")
+    known = F.col("host").isNull() | F.col("known").isNotNull()
+    others = wanted.where(~known).drop("path").join(paths, "host", "left")
+    joined = wanted.where(known).select("id", "url", "html", "path").union(others.select("id", "url", "html", "path"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
