@@ -174,7 +174,7 @@ def remove_repeated_passages(
     """
     # rows that share an id and a text share their key, and rightly so: they lose the same words
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.hash(text_col).alias("check"), F.col(text_col).alias("text"), *(F.col(c).alias(f"carried_{c}") for c in carry))
-    marks = repeated_windows(texts, window).groupBy("key", "check").agg(F.collect_list("span").alias("marks"))
+    marks = repeated_windows(texts, window).groupBy("key", "check").agg(F.collect_set("span").alias("marks"))
     joined = texts.join(marks, ["key", "check"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
