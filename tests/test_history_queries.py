@@ -9,7 +9,10 @@ import pytest
 from tests import reference_parsers as ref
 from tests.helpers import norm, spark_rows
 from usagelens.operators import metrics
-from usagelens.plans import catalog
+from usagelens.operators.sessions import user_sessions
+from usagelens.plans import catalog, jobs
+from usagelens.sinks import history_store
+from usagelens.sources import listing
 
 T, YEAR = dt.date(2026, 2, 1), dt.timedelta(365)
 
@@ -54,6 +57,15 @@ def test_merge_and_reload(spark, sf0001, landed):
     merged = [r for r in stored if r[-1] not in delivered] + landed
     assert spark_rows(catalog.merge_landing_into_history(spark, sf0001)) == counted(r for r in merged if r[1] >= T - YEAR)
 
+    held, filled, in_year = {r[:2] for r in stored}, {r[:2] for r in landed}, lambda r: T - YEAR <= r[1] < T
+    found = [(r[0], r[1], "landing", *r[3:7]) for r in landed if in_year(r) and r[:2] not in held]
+    for account, activity, module, user, _, client, day in ref.snapshot_rows(sf0001):
+        row = (client, ref.folder_date(day))
+        if client is not None and row[1] and in_year(row) and row not in held | filled:
+            found.append((*row, "snapshot", account, user, module, activity))
+    assert spark_rows(catalog.recover_missing_days(spark, sf0001)) == counted(found)
+    assert {r[2] for r in found} == {"landing", "snapshot"}
+
     want, by_day = [], {r[:2] for r in landed}
     for run in pq.read_table(f"{sf0001}/daily_runs.parquet").to_pylist():
         if run["kind"] == "reload":
@@ -61,3 +73,35 @@ def test_merge_and_reload(spark, sf0001, landed):
             want += [(run["run_id"], *r) for r in landed if named(r)]
             want += [(run["run_id"], *r) for r in stored if named(r) and r[:2] not in by_day]
     assert spark_rows(catalog.reload_client_days(spark, sf0001)) == counted(want)
+
+
+def test_recovered_days_stay_recovered(spark, tmp_path):
+    columns = "client string, event_date date, event_id long, account_id string, user_id string, module string, activity string, event_ts timestamp, file_path string"
+    event = lambda client, day, n: (client, dt.date(2026, 1, day), n, "a", "u", None, "x", None, f"r/{client}/{n}")
+    layout = jobs.Layout(str(tmp_path))
+    history_store.write_history(spark.createDataFrame([event("one", 1, 1)], columns), layout.history)
+    landed = spark.createDataFrame([event("one", 1, 2), event("one", 2, 3), event("one", 2, 3), event("new", 2, 4)], columns)
+    saved = spark.createDataFrame([("s", "x", "m", "u", d, c, d) for c, d in [("one", "2026-01-02"), ("one", "2026-01-03"), (None, "2026-01-03"), ("one", "soon")]], "account_id string, activity string, module string, user_id string, date string, client string, to_date string")
+    run = lambda: jobs.recover_missing_days(spark, landed, saved, T, layout).select("client", "event_id", "source").collect()
+    assert sorted(run(), key=str) == sorted([("new", 4, "landing"), ("one", 3, "landing"), ("one", 3, "landing"), ("one", None, "snapshot")], key=str)
+    assert run() == [] and history_store.read_history(spark, layout.history).count() == 5
+
+
+def test_listing_a_folder_tree(spark, tmp_path):
+    for path in ("a+b/2026-01-02/0001-x.json", "a+b/2026-01-02/0002-x.json", "big co/2026-01-03/1%20.json", "café/_tmp/0001.json", "007/2025-02-30/1.json"):
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).write_text("{")
+    files = listing.stored_files(spark, f"{tmp_path}/tree")
+    assert {r.client for r in listing.list_clients(files).collect()} == {"a+b", "big co"}
+    days = listing.list_client_dates(files, first_day="2026-01-01", last_day="2026-01-02").collect()
+    assert [tuple(r) for r in days] == [("a+b", dt.date(2026, 1, 2))]
+    assert listing.stored_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_sessions_run_over_hours_and_days(spark):
+    at = lambda *minutes: [dt.datetime(2026, 1, 1, 23, 0) + dt.timedelta(minutes=m) for m in minutes]
+    clicks = [("c", None, "u", i, m, t) for i, (m, t) in enumerate(zip(["a", "b", None, "a", "c"], at(0, 30, 60, 90, 120.5)))]
+    clicks += [*clicks[:2], ("c", "x", "u", 9, "a", at(10)[0]), ("c", None, None, 9, "a", at(10)[0]), ("c", None, "u", 9, "a", None)]
+    df = spark.createDataFrame(clicks, "client string, account_id string, user_id string, event_id long, module string, event_ts timestamp")
+    got = {(r.account_id, r.events, r.modules, (r.session_end - r.session_start).total_seconds() / 60) for r in user_sessions(df).collect()}
+    assert got == {(None, 4, 2, 90), (None, 1, 1, 0), ("x", 1, 1, 0)}

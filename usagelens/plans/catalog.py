@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.config import DEFAULT_AS_OF, DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS
-from usagelens.operators import filters, history, localize, metrics, quality
+from usagelens.config import DEFAULT_AS_OF, DEFAULT_RETENTION_DAYS, DEFAULT_WINDOWS, PAYLOAD_COLUMNS
+from usagelens.operators import filters, history, localize, metrics, quality, sessions
 from usagelens.plans import jobs
 from usagelens.session import new_work_dir
 from usagelens.streaming import jobs as stream_jobs
@@ -81,6 +81,10 @@ def user_turnover_per_account(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.user_turnover_per_account(events(spark, tables_dir), AS_OF, DEFAULT_WINDOWS[:-1])
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.user_sessions(events(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- filters and windows
 
 FIRST_DAY_OF_MONTH_BEFORE = "2026-01-01"
@@ -183,6 +187,15 @@ def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reload(spark, tables_dir, "reload_reports")[0]
 
 
+def recover_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events added to a saved copy of the history for client-days that it lacked."""
+    layout = _layout(spark, "recover_missing_days")
+    history_store.write_history(ev_src.as_history(click_events(spark, tables_dir)), layout.history)
+    landed = jobs.ingest(landing_files(spark, tables_dir), layout.quarantine)
+    found = jobs.recover_missing_days(spark, landed, snapshot_rows(spark, tables_dir), AS_OF, layout)
+    return found.select("client", "event_date", "source", *PAYLOAD_COLUMNS)
+
+
 # ---------------------------------------------------------------- monitoring
 
 

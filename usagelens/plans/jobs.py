@@ -69,6 +69,21 @@ def ingest(files: DataFrame, quarantine_dir: str) -> DataFrame:
     return landing.events_of(units)
 
 
+def recover_missing_days(
+    spark: SparkSession, landed: DataFrame, saved: DataFrame, as_of, layout: Layout, retention_days: int = DEFAULT_RETENTION_DAYS
+) -> DataFrame:
+    """Add the client-days that the saved history lacks, and return their events with their ``source``.
+
+    Client-days that the history holds are neither read nor written, so a second run finds nothing to add.
+    """
+    checkpoint_root(spark)
+    held = history_store.list_client_days(spark, layout.history)
+    found = hist.recover_missing_days(held, landed, saved, as_of, retention_days).checkpoint(eager=True)
+    if not found.isEmpty():
+        history_store.write_history(found, layout.history, mode="upsert")
+    return found
+
+
 def _ingest_for(files: DataFrame, layout: Layout, as_of) -> DataFrame:
     return ingest(files, f"{layout.quarantine}/run_date={as_date(as_of).isoformat()}")
 
