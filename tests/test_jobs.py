@@ -112,6 +112,16 @@ def test_replayed_reports_equal_fresh_ones(spark):
     assert sorted(map(repr, (tuple(r) for r in got.collect()))) == sorted(map(repr, want))
 
 
+def test_many_run_dates_need_no_more_room_than_one(spark):
+    events = spark.createDataFrame([event("c", "2026-01-01", "u1"), event("c", "2026-01-01", "u1", 2), event("c", "2026-01-02", "u1")], HISTORY_SCHEMA)
+    runs = spark.createDataFrame([(D("2026-01-02") + dt.timedelta(i),) for i in range(40)], "as_of date")
+    got = jobs.replay_run_calendar(runs, events, windows=(30,))
+    assert spark.read.parquet(*got.inputFiles()).count() == 2
+    # the rows for each run date are made after the last shuffle
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert got.where("metric = 'uniques'").count() == 31
+
+
 def test_gaps_and_repeats(spark):
     history = spark.createDataFrame(
         [event("c", "2024-05-01", "u"), event("c", "2025-02-03", "u"), event("c", "2026-01-29", "u"), event("d", "2026-01-31", "u"), event("d", "2026-02-01", "u")],
