@@ -75,12 +75,24 @@ def test_live_report_survives_restarts(spark, tmp_path):
         row.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing_files.parquet")
     history = parse_events(files(spark)).select(*HISTORY_COLUMNS)
     for _ in range(2):
-        stream = sources.table_stream(spark, str(tmp_path), "landing_files")
+        stream = sources.table_stream(spark, str(tmp_path), "landing_files", max_bytes_per_trigger=1)
         jobs.usage_report_stream(spark, history, stream, "2026-02-01", f"{tmp_path}/out", f"{tmp_path}/checkpoints", windows=(1,))
         got = jobs.read_live_report(spark, f"{tmp_path}/out").where("metric = 'uniques'").collect()
         assert [r.value for r in got] == [3]
     # the next day starts anew: its one-day window holds nothing yet
-    stream = sources.table_stream(spark, str(tmp_path), "landing_files")
+    stream = sources.table_stream(spark, str(tmp_path), "landing_files", max_bytes_per_trigger=1)
     jobs.usage_report_stream(spark, history, stream, "2026-02-02", f"{tmp_path}/out", f"{tmp_path}/checkpoints", windows=(1, 3))
     got = jobs.read_live_report(spark, f"{tmp_path}/out").where("metric = 'uniques'").collect()
     assert [(r.window_days, r.value) for r in got] == [(3, 3)]
+
+
+def test_small_files_share_a_batch_and_users_count_once(spark, tmp_path):
+    """Clicks made up for the test, in many small files, some of which come after a stop."""
+    table, out = f"{tmp_path}/click_events.parquet", f"{tmp_path}/out"
+    for users in (["u1", "u2", None], ["u2", "u3", "u4"]):
+        for user in users:
+            row = spark.createDataFrame([(f"{PATH}1.json", "a", user)], "file_path string, account_id string, user_id string")
+            row.coalesce(1).write.mode("append").parquet(table)
+        jobs.active_users_stream(sources.table_stream(spark, str(tmp_path), "click_events"), out, f"{tmp_path}/checkpoints")
+    assert [r.num_users for r in jobs.daily_active_users(spark, out).collect()] == [4]
+    assert len(list((tmp_path / "checkpoints/active_pairs/commits").glob("[0-9]*"))) == 2

@@ -27,14 +27,18 @@ def minute_file_stream(spark: SparkSession, root: str, max_files_per_trigger: in
     )
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A table folder (``<name>.parquet`` files) read as a stream of its files."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_bytes_per_trigger: int = 8 << 30) -> DataFrame:
+    """A table folder (``<name>.parquet`` files) read as a stream of its files.
+
+    Every micro-batch has a fixed cost, so batches are bounded by their size and not by their
+    number of files: a table in many small part files takes no more batches than one in a few.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     # a pattern matches a single file as well as a folder of part files
     pattern = f"{tables_dir.rstrip('/')}/{name}.parque[t]"
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(pattern)
     )
