@@ -179,6 +179,13 @@ def test_changes_turn_published_reports_into_restated_ones(spark, tmp_path):
     assert {(t, *r[1:-1]): r[-1] for t in dates for r in reports.read_reports(spark, layout.reports, t).collect()} == after
 
 
+def test_only_groups_with_changed_days_are_compared(spark):
+    daily = spark.createDataFrame([event("c", "2026-01-30", u) for u in ("u1", "u2", None)], HISTORY_SCHEMA)
+    touched = daily.where("user_id IS NULL")
+    got = metrics.usage_reports(daily, [D("2026-01-31")], (1,), touched).collect()
+    assert sorted((r.metric, r.user_id, r.value) for r in got) == [("activities", None, 1), ("modules", None, 1), ("uniques", None, 2)]
+
+
 def test_reversed_reload_ranges_name_no_day(spark):
     runs = spark.createDataFrame([(1, D("2026-02-01"), "reload", D("2026-01-31"), D("2026-01-29"), ["c"])], "run_id long, as_of date, kind string, reload_from date, reload_to date, clients array<string>")
     assert reload_requests(runs, spark.createDataFrame([("c", D("2026-01-30"))], "client string, event_date date")).collect() == []
