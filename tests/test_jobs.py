@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from usagelens.config import HISTORY_SCHEMA
 from usagelens.operators import metrics, quality
@@ -165,6 +166,23 @@ def test_scheduled_runs_see_what_had_arrived(spark, tmp_path):
     assert sorted(map(repr, map(tuple, again))) == sorted(repr(w) for w in want if w[0] == 4)
 
 
+def test_scheduled_runs_read_each_file_once(spark, tmp_path):
+    """Five runs over three files made up for the test; every reading of a body is counted."""
+    read = spark.sparkContext.accumulator(0)
+
+    def body(path):
+        read.add(1)
+        return f'{{"event_id":1,"account_id":"a","user_id":"{path[-6]}","module":"m","activity":"x"}}'
+
+    at = lambda hour: dt.datetime(2026, 2, 1, hour, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame([(f"r/c/2026-01-31/{i}.json", at(i)) for i in (1, 2, 3)], "file_path string, modified_ts timestamp")
+    files = files.withColumn("body", F.udf(body).asNondeterministic()("file_path"))
+    calendar = spark.createDataFrame([(i, D("2026-02-01"), at(i)) for i in range(5)], "run_id long, as_of date, requested_at timestamp")
+    got = jobs.scheduled_runs(spark, files, calendar, jobs.Layout(str(tmp_path)), windows=(1,)).where("metric = 'uniques'").collect()
+    assert sorted((r.run_id, r.value) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 3)]
+    assert read.value <= 2 * 3  # once to parse it, and at most once to list it
+
+
 def test_changes_turn_published_reports_into_restated_ones(spark, tmp_path):
     layout, dates = jobs.Layout(str(tmp_path)), ["2026-01-31", "2026-02-01", "2026-02-03"]
     stored = [event("c", "2026-01-30", "u1"), event("c", "2026-01-30", "u2"), event("c", "2026-01-31", None), event("d", "2026-01-30", "u1"), event(None, "2026-01-30", "u1")]
