@@ -104,6 +104,20 @@ def test_reload_replaces_landed_client_days_and_reissues_reports(spark, tmp_path
     assert sorted((r.client, r.user_id) for r in saved) == [("c", "u1"), ("c", "u7"), ("d", "u8"), ("d", "u9")]
 
 
+def test_written_reports_move_one_row_for_all_windows(spark, tmp_path, monkeypatch):
+    plans, write = [], reports.write_reports
+
+    def watched(report, root, as_of, spread=None):
+        plans.append((report if spread is None else spread)._jdf.queryExecution().executedPlan().toString())
+        return write(report, root, as_of, spread)
+
+    monkeypatch.setattr(reports, "write_reports", watched)
+    events = spark.createDataFrame([event("c", "2026-01-30", "u1"), event("c", "2026-01-30", None)], HISTORY_SCHEMA)
+    got = jobs.report_and_write(spark, events, jobs.Layout(str(tmp_path)), "2026-02-01", (1, 3, 7))
+    assert users(got, "c", 3) == users(reports.read_reports(spark, str(tmp_path / "reports"), "2026-02-01"), "c", 3) == [1]
+    assert plans and all("rangepartitioning" in plan.split("Generate")[1] for plan in plans)
+
+
 def test_replayed_reports_equal_fresh_ones(spark):
     rows = [event("c", d, u) for d, u in [("2025-01-01", "u1"), ("2025-12-30", "u1"), ("2026-01-02", "u1"), ("2026-01-02", "u2"), ("2026-01-05", "u3")]]
     events = spark.createDataFrame(rows, HISTORY_SCHEMA)
