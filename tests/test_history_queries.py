@@ -1,6 +1,7 @@
 """History queries over the given tables agree with plain-Python statements of what they return."""
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -105,3 +106,28 @@ def test_sessions_run_over_hours_and_days(spark):
     df = spark.createDataFrame(clicks, "client string, account_id string, user_id string, event_id long, module string, event_ts timestamp")
     got = {(r.account_id, r.events, r.modules, (r.session_end - r.session_start).total_seconds() / 60) for r in user_sessions(df).collect()}
     assert got == {(None, 4, 2, 90), (None, 1, 1, 0), ("x", 1, 1, 0)}
+
+
+def test_sessions_at_slot_edges_shuffle_clicks_once(spark, tmp_path):
+    pause, start, rng = dt.timedelta(minutes=30), dt.datetime(2026, 1, 1, 10), random.Random(7)
+    clicks = []
+    for user in "abcdef":  # made-up clicks around noon and midnight, where sessions are cut at first
+        at = start
+        while at < start + dt.timedelta(days=2):
+            clicks += [("c", None, user, rng.randrange(40), rng.choice(["m", "n", None]), at)] * rng.choice([1, 1, 2])
+            at += dt.timedelta(minutes=rng.choice([0, 5, 29, 30, 30, 31, 300] if user > "a" else [10]))
+    want = Counter()
+    for user in "abcdef":
+        session = []
+        for click in [c for c in clicks if c[2] == user] + [(None,) * 5 + (dt.datetime.max,)]:
+            if session and click[5] - session[-1][5] > pause:
+                ids, modules = {c[3] for c in session}, {c[4] for c in session} - {None}
+                want[("c", None, user, session[0][5], session[-1][5], len(ids), len(modules))] += 1
+                session = []
+            session.append(click)
+    rng.shuffle(clicks)
+    schema = "client string, account_id string, user_id string, event_id long, module string, event_ts timestamp"
+    spark.createDataFrame(clicks, schema).write.parquet(f"{tmp_path}/clicks")
+    got = user_sessions(spark.read.parquet(f"{tmp_path}/clicks"))
+    assert Counter(map(tuple, got.collect())) == want
+    assert not [f for f in got.inputFiles() if str(tmp_path) in f]  # later steps read the parts of sessions, not the clicks
