@@ -104,6 +104,23 @@ def test_reload_replaces_landed_client_days_and_reissues_reports(spark, tmp_path
     assert sorted((r.client, r.user_id) for r in saved) == [("c", "u1"), ("c", "u7"), ("d", "u8"), ("d", "u9")]
 
 
+def test_reload_shuffles_the_daily_state_once_for_all_requests(spark, tmp_path, monkeypatch):
+    shuffled, by_module = [], metrics.by_module
+    monkeypatch.setattr(metrics, "by_module", lambda daily: shuffled.append(daily) or by_module(daily))
+    layout = jobs.Layout(str(tmp_path / "out"))
+    stored = [event("c", "2026-01-28", "u1"), event("c", "2026-01-30", "u1"), event("c", "2026-01-30", "u2"), event(None, "2026-01-28", None)]
+    landed = [event("c", "2026-01-28", u) for u in ("u3", "u4", "u5")] + [event("c", "2026-01-30", "u6")]
+    history_store.write_history(spark.createDataFrame(stored, HISTORY_SCHEMA), layout.history)
+    schema = "run_id long, as_of date, kind string, requested_at int, reload_from date, reload_to date, clients array<string>"
+    asked = [(3, "2026-01-30", 1, "2026-01-30"), (1, "2026-01-31", 2, "2026-01-28"), (2, "2026-01-30", 3, "2026-01-01")]
+    runs = spark.createDataFrame([(i, D(as_of), "reload", at, D(day), D(day), ["c"]) for i, as_of, at, day in asked], schema)
+    got = jobs.reload_job(spark, runs, spark.createDataFrame(landed, HISTORY_SCHEMA), layout)
+    assert len(shuffled) == 1
+    assert {i: users(got.where(f"run_id = {i}"), "c", 3) for i in (1, 2, 3)} == {3: [1], 1: [4], 2: [3]}
+    assert got.where("client IS NULL AND metric = 'uniques' AND window_days = 3").count() == 3
+    assert users(reports.read_reports(spark, layout.reports, "2026-01-30"), "c", 3) == [3]
+
+
 def test_written_reports_move_one_row_for_all_windows(spark, tmp_path, monkeypatch):
     plans, write = [], reports.write_reports
 
