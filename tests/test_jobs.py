@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import spark_rows
 from usagelens.config import HISTORY_SCHEMA
 from usagelens.operators import metrics, quality
 from usagelens.operators.history import merge_landing_into_history, reload_requests
@@ -121,6 +122,20 @@ def test_reload_shuffles_the_daily_state_once_for_all_requests(spark, tmp_path,
     assert users(reports.read_reports(spark, layout.reports, "2026-01-30"), "c", 3) == [3]
 
 
+def test_keys_are_not_repeated_for_each_run(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "RUNS_AT_ONCE", 2)
+    rows = [("2025-12-30", "u1", [0, 1, 2]), ("2026-01-02", "u1", [1, 2]), ("2026-01-02", "u2", [0]), ("2026-01-02", None, [0, 1]), ("2024-01-01", "u3", [0, 1, 2])]
+    daily = spark.createDataFrame([("c", D(day), "a", user, "m", "x", runs) for day, user, runs in rows], "client string, event_date date, account_id string, user_id string, module string, activity string, runs array<int>")
+    dates = ["2026-01-03", "2026-01-03", "2026-01-02"]
+    got = metrics.usage_counts_of_runs(daily, dates, (1, 7))
+    for nth, (own, as_of) in enumerate(zip(got, dates, strict=True)):
+        want = metrics.usage_report(daily.where(F.array_contains("runs", nth)), as_of, (1, 7))
+        assert spark_rows(metrics.counts_by_window(own, (1, 7))) == spark_rows(want)
+    shared = set(got[0].inputFiles())
+    assert shared == set(got[1].inputFiles()) and not shared & set(got[2].inputFiles())
+    assert sum(spark.read.parquet(f).count() for f in shared) == 3 + 3 + 1  # users by module, users and accounts
+
+
 def test_written_reports_move_one_row_for_all_windows(spark, tmp_path, monkeypatch):
     plans, write = [], reports.write_reports
 
